@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarry.operators.ranking import global_row_number
-from quarry.session import cut_lineage
+from quarry.session import cut_lineage, ship_package
 
 
 def exact_quantiles(df: DataFrame, col: str, probs: Sequence[float]) -> list[float | None]:
@@ -116,6 +116,7 @@ def global_cumsum(df: DataFrame, order: Sequence[Column], value: str, out: str =
     accumulated over those few rows, and the running sum inside a partition
     is taken in a pandas pass that keeps the sort order.
     """
+    ship_package(df.sparkSession)
     tagged = cut_lineage(df.orderBy(*order).withColumn("_pid", F.spark_partition_id()))
     totals = tagged.groupBy("_pid").agg(F.sum(value).alias("_t"))
     offsets = totals.select("_pid", F.coalesce(
