@@ -13,6 +13,7 @@ import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
+from pyspark.sql.types import ArrayType, StringType
 
 # Bullet characters dropped by the plain profile.
 BULLETS = "•◦▪"
@@ -23,12 +24,12 @@ def _c(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-@pandas_udf("string")
+@pandas_udf(StringType())
 def _unescape(s: pd.Series) -> pd.Series:
     return s.map(lambda v: html.unescape(v) if isinstance(v, str) and "&" in v else v)
 
 
-@pandas_udf("array<string>")
+@pandas_udf(ArrayType(StringType()))
 def _unescape_array(s: pd.Series) -> pd.Series:
     def one(values):
         if values is None:
