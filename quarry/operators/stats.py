@@ -13,6 +13,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StructField, StructType
 
 from quarry.operators.ranking import global_row_number
 from quarry.session import cut_lineage, ship_package
@@ -122,7 +123,7 @@ def global_cumsum(df: DataFrame, order: Sequence[Column], value: str, out: str =
     offsets = totals.select("_pid", F.coalesce(
         F.sum("_t").over(Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
         .alias("_off"))
-    schema = tagged.schema.add(out, "double")
+    schema = StructType(list(tagged.schema.fields) + [StructField(out, DoubleType())])
 
     def run(batches):
         carry = None
