@@ -171,3 +171,15 @@ def orphan_order_lines(spark, base_dir):
     raw = Commerce(spark, base_dir).raw
     lines = raw["order_lines"].drop("_corrupt_record")
     return flag_orphans(lines, raw["shop_orders"], C.clean_id("order_id"), C.clean_id("order_id"))
+
+
+def association_rules(spark, base_dir):
+    from quarry.plans.commerce.baskets import association_rules as rules
+
+    return rules(Commerce(spark, base_dir).silver.order_items.clean)
+
+
+def frequent_pairs(spark, base_dir):
+    from quarry.plans.commerce.baskets import frequent_pairs as pairs
+
+    return pairs(Commerce(spark, base_dir).silver.order_items.clean)
