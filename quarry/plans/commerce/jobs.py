@@ -183,3 +183,25 @@ def frequent_pairs(spark, base_dir):
     from quarry.plans.commerce.baskets import frequent_pairs as pairs
 
     return pairs(Commerce(spark, base_dir).silver.order_items.clean)
+
+
+def commerce_medallion_run(spark, base_dir):
+    """Run the whole commerce job into a fresh folder under the shared checkpoint root."""
+    from quarry.plans.commerce.medallion import run_medallion
+    from quarry.session import shared_dir
+
+    return run_medallion(spark, commerce_input_paths(base_dir), shared_dir(spark, "medallion"))
+
+
+def customer_validation_export(spark, base_dir):
+    """Every landed customer with all failed rules; good and bad rows exported as header CSV."""
+    import os
+
+    from quarry.plans.commerce.validation import export_validation, validate_customers
+    from quarry.session import shared_dir
+    from quarry.sources.files import require_inputs
+
+    path = commerce_input_paths(base_dir)["shop_customers"]
+    require_inputs({"shop_customers": path})
+    checked = validate_customers(Commerce(spark, base_dir).raw["shop_customers"])
+    return export_validation(checked, os.path.join(shared_dir(spark, "customer_validation"), "export"))
