@@ -356,3 +356,96 @@ def standard_scale_job(spark, base_dir):
 
 def train_test_split_job(spark, base_dir, share: float = 0.2, seed: int = 42):
     return hash_split(read_table(spark, base_dir, "claims").select("claim_id"), "claim_id", share, seed)
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB dialect)
+# Statements of what several claims queries return, over tables registered
+# under their own names; the test suite compares the Spark jobs with them.
+
+PROVIDER_TOTALS_SQL = """
+SELECT p.provider_name, count(*) AS total_claims,
+       CAST(sum(c.total_billed_amount) AS DECIMAL(28,2)) AS total_billed,
+       avg(CAST(c.total_billed_amount AS DOUBLE)) AS avg_claim_amount
+FROM claims c JOIN providers p ON c.provider_id = p.provider_id
+GROUP BY p.provider_name
+"""
+
+MONTHLY_CLAIM_TREND_SQL = """
+SELECT strftime(claim_date, '%Y-%m') AS claim_month, count(*) AS claim_count,
+       CAST(sum(total_billed_amount) AS DECIMAL(28,2)) AS total_amount
+FROM claims GROUP BY 1
+"""
+
+HIGH_VALUE_CLAIMS_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY total_billed_amount DESC, claim_id) AS INTEGER) AS value_rank,
+       claim_id, member_id, provider_id, claim_date, claim_status, total_billed_amount
+FROM claims WHERE total_billed_amount > 2000
+"""
+
+DUPLICATE_CLAIMS_SQL = """
+SELECT a.claim_id AS first_claim_id, b.claim_id AS second_claim_id, a.member_id, a.provider_id,
+       CAST(b.claim_date - a.claim_date AS INTEGER) AS days_apart
+FROM claims a JOIN claims b
+  ON a.member_id = b.member_id AND a.provider_id = b.provider_id
+ AND a.diagnosis_code_1 = b.diagnosis_code_1 AND a.total_billed_amount = b.total_billed_amount
+ AND (a.claim_date < b.claim_date OR (a.claim_date = b.claim_date AND a.claim_id < b.claim_id))
+ AND b.claim_date - a.claim_date <= 3
+"""
+
+IMPOSSIBLE_TRAVEL_SQL = """
+SELECT c.member_id, c.claim_date, count(DISTINCT p.state) AS state_count,
+       list_sort(list_distinct(list(p.state))) AS states, count(*) AS claim_count
+FROM claims c JOIN providers p ON c.provider_id = p.provider_id
+WHERE p.state IS NOT NULL
+GROUP BY c.member_id, c.claim_date HAVING count(DISTINCT p.state) >= 2
+"""
+
+HIGH_VELOCITY_PROVIDERS_SQL = """
+SELECT provider_id, claim_date, count(DISTINCT member_id) AS patients, count(*) AS claims
+FROM claims GROUP BY provider_id, claim_date HAVING count(DISTINCT member_id) > 50
+"""
+
+TOP_CLAIMS_PER_PROVIDER_SQL = """
+SELECT r.provider_id, p.provider_name, r.claim_id, r.total_billed_amount, CAST(r.rank_num AS INTEGER) AS rank_num
+FROM (SELECT provider_id, claim_id, total_billed_amount,
+             row_number() OVER (PARTITION BY provider_id
+                                ORDER BY total_billed_amount DESC NULLS LAST, claim_id) AS rank_num
+      FROM claims) r
+LEFT JOIN providers p ON r.provider_id = p.provider_id
+WHERE r.rank_num <= 3
+"""
+
+MEMBER_ANALYTICS_SQL = """
+SELECT m.member_id, m.state, m.gender, CAST(2025 - year(m.dob) AS INTEGER) AS age,
+       count(c.claim_id) AS claim_count, CAST(sum(c.total_paid_amount) AS DECIMAL(28,2)) AS total_cost,
+       max(c.claim_date) AS last_claim_date,
+       count(*) FILTER (WHERE upper(c.diagnosis_code_1) LIKE 'E%') AS emergency_claims,
+       CAST(trunc(avg(c.discharge_date - c.claim_date)) AS INTEGER) AS avg_los
+FROM members m LEFT JOIN claims c ON m.member_id = c.member_id
+GROUP BY m.member_id, m.state, m.gender, m.dob
+"""
+
+CLAIM_AMOUNT_OUTLIERS_SQL = """
+WITH s AS (SELECT avg(CAST(total_billed_amount AS DOUBLE)) AS m, stddev_samp(CAST(total_billed_amount AS DOUBLE)) AS sd
+           FROM claims WHERE total_billed_amount >= 0)
+SELECT claim_id, total_billed_amount, (CAST(total_billed_amount AS DOUBLE) - m) / sd AS z_score
+FROM claims, s
+WHERE total_billed_amount >= 0 AND sd > 0 AND abs((CAST(total_billed_amount AS DOUBLE) - m) / sd) > 3
+"""
+
+PROVIDER_PEER_BENCHMARK_SQL = """
+WITH per AS (
+  SELECT c.provider_id, p.provider_name, p.specialty, count(*) AS total_claims,
+         count(DISTINCT c.member_id) AS total_patients,
+         CAST(sum(c.total_billed_amount) AS DECIMAL(28,2)) AS total_billed,
+         avg(CAST(c.total_billed_amount AS DOUBLE)) AS avg_billed_per_claim,
+         CAST(sum(c.total_paid_amount) AS DECIMAL(28,2)) AS total_paid
+  FROM claims c JOIN providers p ON c.provider_id = p.provider_id
+  GROUP BY c.provider_id, p.provider_name, p.specialty)
+SELECT *, CAST(rank() OVER (PARTITION BY specialty ORDER BY avg_billed_per_claim DESC NULLS LAST) AS INTEGER)
+          AS cost_rank_in_specialty,
+       CASE WHEN avg(avg_billed_per_claim) OVER (PARTITION BY specialty) <> 0
+            THEN avg_billed_per_claim / avg(avg_billed_per_claim) OVER (PARTITION BY specialty) END
+          AS cost_ratio_to_peer
+FROM per
+"""
