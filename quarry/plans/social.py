@@ -18,6 +18,7 @@ def friend_feed(posts: DataFrame, edges: DataFrame, readers: DataFrame, k: int =
     order = [F.col("ts").desc(), F.col("post_id").desc()]
     recent = top_k_per_group(posts.select("post_id", "author_id", "ts"), ["author_id"], order, k, "_r").drop("_r")
     follows = (edges.select(F.col("src").alias("reader_id"), F.col("dst").alias("author_id"))
+               .join(readers.select("reader_id"), "reader_id", "left_semi")
                .unionByName(readers.select("reader_id", F.col("reader_id").alias("author_id")))
                .distinct())
     candidates = follows.join(recent, "author_id")
