@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from quarry.session import ensure_utc
+
 CORRUPT = "_corrupt_record"
 
 
@@ -18,6 +20,7 @@ def table_path(base_dir: str, name: str) -> str:
 
 def read_table(spark: SparkSession, base_dir: str, name: str, fmt: str = "parquet") -> DataFrame:
     """Scan a named table (Parquet by default; any format Spark can load)."""
+    ensure_utc(spark)
     if fmt == "parquet":
         return spark.read.parquet(table_path(base_dir, name))
     return spark.read.format(fmt).load(f"{base_dir.rstrip('/')}/{name}")
@@ -58,6 +61,7 @@ def read_json(spark: SparkSession, path: str, schema: StructType, multiline: boo
 
 def read_landed(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
     """Read a landed input by its extension: CSV and JSON with a fixed schema, else Parquet."""
+    ensure_utc(spark)
     lower = path.lower().rstrip("/")
     if lower.endswith(".csv"):
         return read_csv(spark, path, schema)
