@@ -44,12 +44,16 @@ def _strip_markup(c) -> Column:
 
 def clean_markup_array(c) -> Column:
     """The markup profile applied to every element of an array of strings."""
-    return F.transform(_unescape_array(_c(c)), _strip_markup)
+    col = _c(c)
+    has_amp = F.exists(col, lambda x: x.contains("&"))
+    decoded = F.coalesce(_unescape_array(F.when(has_amp, col)), col)
+    return F.transform(decoded, _strip_markup)
 
 
 def unescape_entities(c) -> Column:
+    """Decode HTML entities; only values containing ``&`` are sent to the decoder."""
     col = _c(c)
-    return F.when(col.contains("&"), _unescape(col)).otherwise(col)
+    return F.coalesce(_unescape(F.when(col.contains("&"), col)), col)
 
 
 def collapse_ws(c) -> Column:

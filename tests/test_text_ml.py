@@ -100,3 +100,20 @@ def test_kmeans_k1_is_exact(spark):
     vec = ML.as_vector(pts.withColumn("v", F.array("a", "b")), "v")
     x = np.array([[float(i), float(i % 5)] for i in range(50)])
     assert math.isclose(ML.exact_wss_one(vec), float(((x - x.mean(0)) ** 2).sum()), rel_tol=1e-9)
+
+
+def test_embedding_helper_matches_builtin_form(spark):
+    docs = spark.createDataFrame([(1, "Spark, spark and C++ with C# in .NET apps; Python3 python"), (2, ""), (3, None)],
+                                 "doc_id long, text string")
+    a = {r.doc_id: r.embedding for r in M.hash_embed(docs).collect()}
+    b = {r.doc_id: r.embedding for r in M.hash_embed_sql(docs).collect()}
+    assert a.keys() == b.keys()
+    for k in a:
+        assert np.allclose(a[k], b[k], atol=1e-6)
+
+
+def test_tag_terms_whole_terms_only(spark):
+    docs = spark.createDataFrame([(1, "Python, pythonic; (PYTHON) spark2 spark")], "doc_id long, text string")
+    tags = docs.select(M.tag_terms(docs, {"python": ["python"], "spark": ["spark"], "sparkx": ["spark2"],
+                                          "cpp": ["c++"]}).alias("t")).first().t
+    assert tags == ["python", "spark", "sparkx"]
