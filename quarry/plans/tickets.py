@@ -9,10 +9,14 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.functions import pandas_udf
+from pyspark.sql.types import LongType, MapType, StringType
 
 from quarry.functions import text as T
+from quarry.session import ship_package
 
 RESOLVED_STATUSES = ["done", "closed", "resolved", "cancelled"]
 HIGH_PRIORITIES = ["highest", "critical", "blocker", "high"]
@@ -85,8 +89,43 @@ def chunk_tickets(tickets: DataFrame, profile: str = "backend") -> DataFrame:
     return out.select(F.concat_ws(":", "ticket_key", "section").alias("chunk_id"), "ticket_key", "section", "text")
 
 
+def _count_tokens(texts):
+    import re
+
+    token = re.compile(T.WORD_TOKEN)
+    out = []
+    for text in texts:
+        counts: dict[str, int] = {}
+        if text:
+            for tok in token.findall(text):
+                tok = tok.lower()
+                counts[tok] = counts.get(tok, 0) + 1
+        out.append(counts)
+    return out
+
+
+@pandas_udf(MapType(StringType(), LongType()))
+def _token_counts(texts: pd.Series) -> pd.Series:
+    return pd.Series(_count_tokens(texts.tolist()))
+
+
 def term_vectors(docs: DataFrame, id_col: str, text_col: str = "text") -> DataFrame:
-    """Token counts per document divided by the document's Euclidean norm (no IDF, no hashing)."""
+    """Token counts per document divided by the document's Euclidean norm (no IDF, no hashing).
+
+    Counts depend only on the document's own text, so they are taken per row
+    (an Arrow-batched helper returns a token -> count map) and exploded;
+    the plan has no shuffle.
+    """
+    ship_package(docs.sparkSession)
+    counted = docs.select(id_col, _token_counts(F.col(text_col)).alias("_m"))
+    counted = counted.withColumn("_norm", F.sqrt(F.aggregate(F.map_values("_m"), F.lit(0.0),
+                                                             lambda acc, v: acc + v * v)))
+    return (counted.select(id_col, "_norm", F.explode("_m").alias("token", "count"))
+            .withColumn("weight", F.col("count") / F.col("_norm")).drop("_norm"))
+
+
+def term_vectors_sql(docs: DataFrame, id_col: str, text_col: str = "text") -> DataFrame:
+    """The same vectors with built-in functions only (explode, count per token, norm per document)."""
     counts = (docs.select(id_col, F.explode(T.word_tokens(text_col)).alias("token"))
               .groupBy(id_col, "token").agg(F.count(F.lit(1)).alias("count")))
     norm = F.sqrt(F.sum(F.col("count") * F.col("count")).over(Window.partitionBy(id_col)))

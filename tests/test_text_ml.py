@@ -117,3 +117,11 @@ def test_tag_terms_whole_terms_only(spark):
     tags = docs.select(M.tag_terms(docs, {"python": ["python"], "spark": ["spark"], "sparkx": ["spark2"],
                                           "cpp": ["c++"]}).alias("t")).first().t
     assert tags == ["python", "spark", "sparkx"]
+
+
+def test_term_counts_match_builtin_form(spark):
+    docs = spark.createDataFrame([(1, "It's the end-game: 42 cats, 42 dogs; Ünïcode words_and CATS"), (2, ""), (3, None)],
+                                 "doc_id long, text string")
+    a = sorted((r.doc_id, r.token, r["count"], round(r.weight, 9)) for r in TK.term_vectors(docs, "doc_id").collect())
+    b = sorted((r.doc_id, r.token, r["count"], round(r.weight, 9)) for r in TK.term_vectors_sql(docs, "doc_id").collect())
+    assert a == b
