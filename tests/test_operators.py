@@ -120,7 +120,7 @@ def test_asof_join_matches_brute_force(spark):
               dt.datetime(2024, 1, 1) + dt.timedelta(minutes=int(rng.integers(0, 50))), float(i)) for i in range(40)]
     l_df = spark.createDataFrame(left, "rid long, k long, t timestamp")
     r_df = spark.createDataFrame(right, "qid long, k long, qt timestamp, price double")
-    got = {r.rid: r.qid for r in asof_join(l_df, r_df, ["k"], "t", "qt", ["qid", "qt", "price"], "qid").collect()}
+    got = {r.rid: r.qid for r in asof_join(l_df, r_df, ["k"], "t", "qt", ["qid", "qt", "price"], right_id="qid").collect()}
     for rid, k, t in left:
         cands = [(qt, qid) for qid, kk, qt, _ in right if kk == k and qt <= t]
         assert got[rid] == (max(cands)[1] if cands else None)
