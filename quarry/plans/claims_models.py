@@ -8,20 +8,18 @@ best holdout recall, saves it with its transforms, and scores every claim.
 
 from __future__ import annotations
 
-import json
 import os
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import (DecisionTreeClassifier, GBTClassifier, LogisticRegression,
                                        RandomForestClassifier)
 from pyspark.ml.feature import Imputer, StringIndexer, VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import DecisionTreeRegressor, LinearRegression, RandomForestRegressor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.operators.ranking import global_row_number
-from quarry.operators.stats import describe, exact_median, exact_quantiles
+from quarry.operators.stats import describe, exact_quantiles
 from quarry.plans import claims as CL
 from quarry.plans import isolation as ISO
 from quarry.plans import ml as ML
