@@ -144,20 +144,40 @@ def batch_predict(df: DataFrame, model_path: str) -> DataFrame:
                     ML.prob_of(1).alias("score")))
 
 
+def _exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return bool(p.getFileSystem(spark._jsc.hadoopConfiguration()).exists(p))
+
+
+_RISK_RUNS: dict[tuple[str, str], tuple[str, str, str]] = {}
+
+
 class RiskJob:
-    """Runs the anomaly job once and keeps its outputs for the queries built on it."""
+    """Runs the anomaly job once per session and input folder and keeps its stored outputs.
+
+    Later queries on the same inputs (model comparison, batch prediction)
+    reuse the saved model and metrics table instead of training again.
+    """
 
     def __init__(self, spark: SparkSession, base_dir: str, out_dir: str | None = None):
         claims = read_table(spark, base_dir, "claims")
         providers = read_table(spark, base_dir, "providers")
         self.spark = spark
-        self.out = out_dir or shared_dir(spark, "claims_risk")
         self.frame = model_frame(claims, providers)
+        key = (spark.sparkContext.applicationId, os.path.abspath(base_dir) if "://" not in base_dir else base_dir)
+        cached = _RISK_RUNS.get(key) if out_dir is None else None
+        if cached and _exists(spark, os.path.join(cached[1], "pipeline")):
+            self.out, self.model_path, self.best = cached
+            self.metrics = spark.read.parquet(os.path.join(self.out, "metrics"))
+            return
+        self.out = out_dir or shared_dir(spark, "claims_risk")
         rows, models, best = compare_models(self.frame)
-        self.metrics = metrics_frame(spark, rows)
         self.best = best
         self.model_path = save_model(models[best], best, os.path.join(self.out, "model"))
-        self.metrics.write.mode("overwrite").parquet(os.path.join(self.out, "metrics"))
+        metrics_frame(spark, rows).write.mode("overwrite").parquet(os.path.join(self.out, "metrics"))
+        self.metrics = spark.read.parquet(os.path.join(self.out, "metrics"))
+        _RISK_RUNS[key] = (self.out, self.model_path, self.best)
 
     def scored(self) -> DataFrame:
         pred = batch_predict(self.frame, self.model_path)
