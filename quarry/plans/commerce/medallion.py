@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 from quarry.plans.commerce import enrichment as E
 from quarry.plans.commerce import gold as G
 from quarry.plans.commerce.bronze import BRONZE_NAMES, land_bronze, read_commerce
-from quarry.plans.commerce.silver import build_silver
+from quarry.operators.quality import union_tables
+from quarry.plans.commerce import silver as S
 from quarry.sources.files import require_inputs, write_table
 
 AUDIT_COLUMNS = ["ingestion_timestamp", "source_file_name", "source_system"]
@@ -42,10 +43,31 @@ def run_medallion(spark: SparkSession, inputs: dict[str, str], out_dir: str, as_
     raw = land_bronze(read_commerce(spark, inputs), ingestion_ts)
     bronze = {src: store("bronze", BRONZE_NAMES[src], df).drop(*AUDIT_COLUMNS) for src, df in raw.items()}
 
-    # silver and quarantine, from bronze as stored
-    silver = build_silver(bronze)
-    s = {name: store("silver", name, df, SILVER_PARTITIONS.get(name)) for name, df in silver.tables().items()}
-    store("quarantine", "bad_records", silver.quarantine())
+    # silver and quarantine, from bronze as stored; each entity is stored and read
+    # back before the entities that check against it use it
+    def stage(name: str, df: DataFrame) -> DataFrame:
+        path = os.path.join(out_dir, "_staging", name)
+        write_table(df, path)
+        return spark.read.parquet(path)
+
+    cust = S.clean_customers(bronze["shop_customers"])
+    customers = store("silver", "customers", cust.clean)
+    prod = S.clean_products(bronze["shop_products"], bronze["inventory_snapshot"])
+    products = store("silver", "products", prod.clean)
+    ob = S.validate_orders(bronze["shop_orders"], customers)
+    orders_base = stage("orders_base", ob.clean)
+    items = S.clean_order_items(bronze["order_lines"], products, orders_base)
+    order_items = store("silver", "order_items", items.clean)
+    orders = store("silver", "orders", S.order_totals(orders_base, order_items).select(*S.ORDER_COLUMNS),
+                   SILVER_PARTITIONS["orders"])
+    pay = S.clean_payments(bronze["payment_events"], orders_base)
+    payments = store("silver", "payments", pay.clean, SILVER_PARTITIONS["payments"])
+    dl = S.clean_delivery(bronze["delivery_events"], orders_base)
+    delivery_events = store("silver", "delivery_events", dl.clean)
+    store("quarantine", "bad_records", union_tables([cust.rejected, prod.rejected, ob.rejected, items.rejected,
+                                                     pay.rejected, dl.rejected]))
+    s = {"customers": customers, "products": products, "orders": orders, "order_items": order_items,
+         "payments": payments, "delivery_events": delivery_events}
 
     # enrichment, from silver as stored
     clicks = store("enrichment", "clickstream_events", E.flatten_clickstream(bronze["clickstream_logs"]))
@@ -56,7 +78,7 @@ def run_medallion(spark: SparkSession, inputs: dict[str, str], out_dir: str, as_
 
     # gold, from silver and enrichment as stored
     fact = G.order_fact(s["orders"], s["customers"])
-    delivery = store("gold", "delivery_performance_report", G.delivery_performance(s["orders"], s["delivery_events"]),
+    delivery = store("gold", "delivery_performance_report", G.delivery_performance(orders, delivery_events),
                      GOLD_PARTITIONS["delivery_performance_report"])
     store("gold", "daily_sales_summary", G.daily_sales_summary(fact), GOLD_PARTITIONS["daily_sales_summary"])
     store("gold", "customer_360", c360.select(*E.C360_COLUMNS))

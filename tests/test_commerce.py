@@ -84,3 +84,23 @@ def test_order_fact_city_falls_back_to_customer(shop):
     fact = shop.fact()
     assert fact.filter(F.col("city").isNull()).count() == 0
     assert fact.count() == shop.silver.orders.clean.count()
+
+
+def test_medallion_tables_match_the_queries(spark, small, shop):
+    import tempfile
+
+    from quarry.plans.commerce.bronze import BRONZE_NAMES, commerce_input_paths
+    from quarry.plans.commerce.medallion import run_medallion
+
+    out = tempfile.mkdtemp(prefix="medallion-")
+    summary = {(r.layer, r.table_name): r.row_count
+               for r in run_medallion(spark, commerce_input_paths(small), out).collect()}
+    for src, name in BRONZE_NAMES.items():
+        assert summary[("bronze", name)] == shop.raw[src].count()
+    for name, df in shop.silver.tables().items():
+        assert summary[("silver", name)] == df.count(), name
+    assert summary[("quarantine", "bad_records")] == shop.silver.quarantine().count()
+    assert summary[("gold", "daily_sales_summary")] == G.daily_sales_summary(shop.fact()).count()
+    again = {(r.layer, r.table_name): r.row_count
+             for r in run_medallion(spark, commerce_input_paths(small), out).collect()}
+    assert again == summary
