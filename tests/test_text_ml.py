@@ -125,3 +125,27 @@ def test_term_counts_match_builtin_form(spark):
     a = sorted((r.doc_id, r.token, r["count"], round(r.weight, 9)) for r in TK.term_vectors(docs, "doc_id").collect())
     b = sorted((r.doc_id, r.token, r["count"], round(r.weight, 9)) for r in TK.term_vectors_sql(docs, "doc_id").collect())
     assert a == b
+
+
+def test_library_profile_boosts(spark):
+    raw = spark.createDataFrame([
+        ("tkt-7", "Quiet", "Calm words", "Escalated", "Low", "dev", ["misc"], ["billing"], [], [], None, None, None),
+        ("tkt-8", "Other", "Still calm", "Open", "Low", "dev", ["blocked"], [], [], [], None, None, None),
+    ], RAW_SCHEMA)
+    t = TK.normalize_tickets(raw)
+    chunks = TK.chunk_tickets(t, "library")
+    idx = TK.term_index(chunks)
+    q = spark.createDataFrame([(1, "zzz escalated"), (2, "yyy billing"), (3, "xxx blocked")],
+                              "question_id long, text string")
+    lib = {(r.question_id, r.ticket_key): r.score for r in R.hybrid_search(q, idx, chunks, t, 6, R.LIBRARY).collect()}
+    assert math.isclose(lib[(1, "TKT-7")], 0.58 * 0.5 + 0.37 * lib_cos(idx, "TKT-7:overview", "escalated") + 0.35)
+    assert (2, "TKT-7") in lib and lib[(2, "TKT-7")] > 0.2
+    assert (3, "TKT-8") in lib
+    back = {(r.question_id, r.ticket_key) for r in R.hybrid_search(q, idx, chunks, t, 6).collect()}
+    assert (1, "TKT-7") in back
+
+
+def lib_cos(idx, chunk_id, token):
+    rows = [r for r in idx.filter(F.col("chunk_id") == chunk_id).collect() if r.token == token]
+    # the question has two distinct tokens of weight 1/sqrt(2); only one is in the chunk
+    return rows[0].weight / math.sqrt(2) if rows else 0.0
