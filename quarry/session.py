@@ -86,28 +86,23 @@ _SHIPPED: set[str] = set()
 def ship_package(spark: SparkSession) -> None:
     """Make ``quarry`` importable in Python workers that run pandas code.
 
-    Deployments normally pass the package with ``--py-files``; when workers
-    cannot import it, the package is zipped once into the shared folder and
-    added with ``addPyFile``.
+    The package is zipped once per application and handed to ``addPyFile``, which serves it from
+    the driver to every executor, whatever the shared folder's file system.
     """
     sc = spark.sparkContext
     app = sc.applicationId
     if app in _SHIPPED:
         return
+    import tempfile
     import zipfile
 
     pkg_dir = os.path.dirname(os.path.abspath(__file__))
-    target = shared_dir(spark, "pyfiles")
-    if "://" in target:
-        _SHIPPED.add(app)
-        return
-    os.makedirs(target, exist_ok=True)
-    archive = os.path.join(target, "quarry.zip")
+    archive = os.path.join(tempfile.mkdtemp(prefix="quarry-package-"), "quarry.zip")
     with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
         for root, dirs, files in os.walk(pkg_dir):
             dirs[:] = [d for d in dirs if d != "__pycache__"]
             for name in files:
-                if name.endswith(".py") or name.endswith(".sql"):
+                if name.endswith((".py", ".sql")):
                     full = os.path.join(root, name)
                     zf.write(full, os.path.relpath(full, os.path.dirname(pkg_dir)))
     sc.addPyFile(archive)
