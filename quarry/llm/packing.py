@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import heapq
 import os
+import re
 from collections.abc import Iterator
 from functools import lru_cache
 from pathlib import Path
@@ -28,34 +29,42 @@ from quarry.llm.common import BoundedCache, arrow_map, slices
 
 #: Sentence marks cut off the end of a word before it is looked up.
 _MARKS = ".,!?;:"
+#: Letters whose case and composition need no context.
+_PLAIN = re.compile("[A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u00ff]+")
+
+
+def _byte_letters() -> dict[int, int]:
+    """The byte-level alphabet: visible bytes stand for themselves, others for characters from 256 on."""
+    hidden = [b for b in range(256) if not (33 <= b <= 126 or 161 <= b <= 172 or b >= 174)]
+    return {b: 256 + i for i, b in enumerate(hidden)}
 
 
 class WordTokenizer:
     """Ids of whole texts from a tokenizer that drops white space and lower-cases.
 
-    Words between spaces, tabs and newlines are tokenised once and remembered. A word that ends in
-    sentence marks after a letter or digit splits there in the tokenizer too, and ASCII words may be
-    lower-cased first, so both parts are shared with other words.
+    Words between spaces, tabs and newlines are tokenised once and remembered. Most consist of plain
+    letters and perhaps sentence marks after them; the tokenizer splits there too and ignores case, so
+    their letters are lower-cased, shared with other words and given straight to the merge model.
     """
 
-    def __init__(self, tokenizer_file: bytes, cached_words: int = 500_000):
+    def __init__(self, tokenizer_file: bytes, cached_words: int = 1_000_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_str(tokenizer_file.decode())
+        self._merge = self._tokenizer.model.tokenize
+        self._letters = _byte_letters()
         self._words = BoundedCache(self._word, cached_words)
 
     def _word(self, word: str) -> bytes:
-        if word.isascii():
-            lower = word.lower()
-            if lower != word and "<|" not in word:
-                return self._words[lower]
-            if lower.isalpha():
-                return np.array([t.id for t in self._tokenizer.model.tokenize(lower)], "<u4").tobytes()
         stem = word.rstrip(_MARKS)
-        if stem and len(stem) < len(word) and stem[-1].isalnum():
-            return self._words[stem] + self._words[word[len(stem):]]
-        return np.array(self._tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
+        if not _PLAIN.fullmatch(stem):
+            ids = self._tokenizer.encode(word, add_special_tokens=False).ids
+        elif (lower := stem.lower()) != word:
+            return self._words[lower] + (self._words[word[len(stem):]] if len(stem) < len(word) else b"")
+        else:
+            ids = [token.id for token in self._merge(word.encode().decode("latin-1").translate(self._letters))]
+        return np.array(ids, "<u4").tobytes()
 
     def encode(self, text: str) -> bytes:
         """The ids as little-endian unsigned 32-bit integers."""
