@@ -92,6 +92,29 @@ def plan_groups(docs: DataFrame, window: int, suffixes: int, sample: int = 2000)
     return parts, common
 
 
+def _pack(part: np.ndarray, doc: np.ndarray, position: np.ndarray, code: np.ndarray | None = None) -> pa.RecordBatch:
+    """One row per part with its suffixes; hashes only for parts that are open."""
+    order = np.argsort(part, kind="stable")
+    starts = np.flatnonzero(np.append(True, part[order][1:] != part[order][:-1])) if len(order) else []
+    rows = []
+    for chosen in np.split(order, starts[1:]) if len(order) else []:
+        own, number = doc[chosen], int(part[chosen[0]])
+        change = np.flatnonzero(np.append(True, own[1:] != own[:-1]))
+        counts = np.diff(np.append(change, len(own))).astype(np.uint32)
+        hashes = b"" if code is None or number < 0 else to_planes(code[chosen], _HASH_BYTES)
+        rows.append((number, to_planes(own[change]), to_planes(counts), to_planes(position[chosen]), hashes))
+    columns = zip(*rows, strict=True) if rows else [[]] * 5
+    return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, [pa.int32(), *[pa.binary()] * 4], strict=True)],
+                                      ["part", "docs", "counts", "positions", "hashes"])
+
+
+def _unpack(table: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Document and position of every suffix in the rows, and how many each row has."""
+    docs, counts, positions = (table.column(name).to_pylist() for name in ("docs", "counts", "positions"))
+    doc = [np.repeat(from_planes(d, np.int64), from_planes(n, np.uint32)) for d, n in zip(docs, counts, strict=True)]
+    return np.concatenate(doc), np.concatenate([from_planes(p, np.uint32) for p in positions]), np.array([len(d) for d in doc])
+
+
 def _packed_suffixes(batches, window: int, parts: int, common: dict[int, np.ndarray], at_once: int) -> Iterator[pa.RecordBatch]:
     """Each distinct window of the texts at hand once, for its smallest document, packed by group.
 
@@ -113,16 +136,7 @@ def _packed_suffixes(batches, window: int, parts: int, common: dict[int, np.ndar
         settled = order[first_of_doc & ~new_code]
         part[settled] = -1 - part[settled]
         kept = np.sort(order[first_of_doc])
-        kept = kept[np.argsort(part[kept], kind="stable")]
-        starts = np.flatnonzero(np.append(True, part[kept][1:] != part[kept][:-1]))
-        rows = []
-        for chosen in np.split(kept, starts[1:]):
-            own = doc[chosen]
-            change = np.flatnonzero(np.append(True, own[1:] != own[:-1]))
-            rows.append((int(part[chosen[0]]), to_planes(own[change]), to_planes(np.diff(np.append(change, len(own))).astype(np.uint32)),
-                         to_planes(position[chosen]), to_planes(code[chosen], _HASH_BYTES) if part[chosen[0]] >= 0 else b""))
-        yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows, strict=True), [pa.int32(), *[pa.binary()] * 4], strict=True)],
-                                         ["part", "docs", "counts", "positions", "hashes"])
+        yield _pack(part[kept], doc[kept], position[kept], code[kept])
 
     for batch in slices(batches):
         for doc, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
@@ -140,26 +154,31 @@ def _packed_suffixes(batches, window: int, parts: int, common: dict[int, np.ndar
         yield from flush()
 
 
-def _later_suffixes(table: pa.Table) -> pa.Table:
-    """Of one group, the suffixes below each deep node that belong to other than its smallest document."""
-    docs, positions, codes, done = [], [], [], []
-    for part, doc, count, position, code in zip(*(c.to_pylist() for c in table.columns), strict=True):
-        docs.append(np.repeat(from_planes(doc, np.int64), from_planes(count, np.uint32)))
-        positions.append(from_planes(position, np.uint32))
-        done.append(np.full(len(positions[-1]), part < 0))
-        codes.append(from_planes(code, np.uint64, _HASH_BYTES) if part >= 0 else np.zeros(len(positions[-1]), np.uint64))
-    doc, position, code, settled = map(np.concatenate, (docs, positions, codes, done))
-    open_ = np.flatnonzero(~settled)
-    order = open_[np.argsort(code[open_])]
+def _later_suffixes(table: pa.Table, parts: int) -> pa.Table:
+    """Of one group, the suffixes below each deep node that belong to other than its smallest document,
+    packed for the part that gathers their document."""
+    doc, position, sizes = _unpack(table)
+    settled = np.repeat(table.column("part").to_numpy() < 0, sizes)
+    code = np.concatenate([np.zeros(0, np.uint64), *(from_planes(h, np.uint64, _HASH_BYTES) for h in table.column("hashes").to_pylist() if h)])
+    suffix = np.flatnonzero(~settled)
+    order = np.argsort(code)
     if len(order):
         node = np.flatnonzero(np.append(True, code[order][1:] != code[order][:-1]))
-        least = np.minimum.reduceat(doc[order], node)
-        settled[order] = doc[order] > np.repeat(least, np.diff(np.append(node, len(order))))
-    late = np.flatnonzero(settled)
-    late = late[np.argsort(doc[late], kind="stable")]
-    change = np.flatnonzero(np.append(True, doc[late][1:] != doc[late][:-1])) if len(late) else np.zeros(0, np.int64)
-    offsets = pa.array(np.append(change, len(late)), pa.int32())
-    return pa.table({"doc": doc[late][change], "repeats": pa.ListArray.from_arrays(offsets, pa.array(position[late].astype(np.int32)))})
+        least = np.minimum.reduceat(doc[suffix[order]], node)
+        settled[suffix[order]] = doc[suffix[order]] > np.repeat(least, np.diff(np.append(node, len(order))))
+    doc, position = doc[settled], position[settled]
+    order = np.argsort(doc, kind="stable")
+    part = (doc.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(33)) % np.uint64(parts)
+    return pa.Table.from_batches([_pack(part[order].astype(np.int32), doc[order], position[order])])
+
+
+def _by_document(table: pa.Table) -> pa.Table:
+    """One row per document with all its positions."""
+    doc, position, _ = _unpack(table)
+    order = np.argsort(doc, kind="stable")
+    change = np.flatnonzero(np.append(True, doc[order][1:] != doc[order][:-1]))
+    offsets = pa.array(np.append(change, len(doc)), pa.int32())
+    return pa.table({"doc": doc[order][change], "repeats": pa.ListArray.from_arrays(offsets, pa.array(position[order].astype(np.int32)))})
 
 
 def repeated_windows(docs: DataFrame, window: int = 50, group_suffixes: int = 2_000_000) -> DataFrame:
@@ -174,9 +193,8 @@ def repeated_windows(docs: DataFrame, window: int = 50, group_suffixes: int = 2_
         return _packed_suffixes(batches, window, parts, common, group_suffixes // 2)
 
     group = F.when(F.col("part") < 0, -1 - F.col("part")).otherwise(F.col("part"))
-    late = arrow_map(docs, run, _PACKED).groupBy(group.alias("group")).applyInArrow(
-        lambda table: _later_suffixes(table.select(["part", "docs", "counts", "positions", "hashes"])), "doc long, repeats array<int>")
-    return late.groupBy("doc").agg(F.flatten(F.collect_list("repeats")).alias("repeats"))
+    late = arrow_map(docs, run, _PACKED).groupBy(group.alias("group")).applyInArrow(lambda table: _later_suffixes(table, parts), _PACKED)
+    return late.groupBy("part").applyInArrow(_by_document, "doc long, repeats array<int>")
 
 
 def covered(sequences: WordSequences, words: list[bytes], repeats: list[int], window: int) -> np.ndarray:
