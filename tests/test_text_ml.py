@@ -1,3 +1,4 @@
+import datetime as dt
 import math
 
 import numpy as np
@@ -56,6 +57,24 @@ def test_boost_alone_makes_a_hit(spark):
     assert hits[(3, "TKT-4")].reasons == ["metadata"] and math.isclose(hits[(3, "TKT-4")].score, 0.25)
 
 
+def test_filters_and_the_asking_ticket_take_no_place(spark):
+    # Made-up tickets: only the last ones in key order pass the filter, and none shares a word with the question.
+    raw = spark.createDataFrame(
+        [(f"tkt-{i:03}", "calm", "words", "In Progress" if i >= 37 else "Open", "High", "dev", ["ops"], [], ["done"], [], None, None, None)
+         for i in range(40)], RAW_SCHEMA)
+    tickets = TK.normalize_tickets(raw)
+    chunks = TK.chunk_tickets(tickets)
+    index = TK.term_index(chunks)
+    asked = spark.createDataFrame([(1, "zzz high status: in progress, please")], "question_id long, text string")
+    found = R.hybrid_search(asked, index, chunks, tickets, 3, apply_filters=True)
+    assert sorted(r.ticket_key for r in found.collect()) == ["TKT-037", "TKT-038", "TKT-039"]
+    similar = R.similar_tickets(tickets, chunks, index, 5).groupBy("ticket_key").count().collect()
+    assert {r["count"] for r in similar} == {5} and len(similar) == 40
+    named = spark.createDataFrame([(2, "what about TKT-004?")], "question_id long, text string")
+    answer = R.answer_questions(named, tickets, chunks, index, TK.ticket_findings(tickets, dt.date(2024, 1, 1))).first()
+    assert (answer.mode, answer.ticket_keys, answer.next_action) == ("ticket_lookup", ["TKT-004"], "prioritise")
+
+
 def test_hash_embedding_is_normalised(spark):
     docs = spark.createDataFrame([(1, "Python and Spark skills, C++ and C# too"), (2, "!!!")], "doc_id long, text string")
     emb = {r.doc_id: r.embedding for r in M.hash_embed(docs).collect()}
