@@ -24,7 +24,7 @@ from quarry.plans import claims as CL
 from quarry.plans import isolation as ISO
 from quarry.plans import ml as ML
 from quarry.session import shared_dir
-from quarry.sources.files import read_table, write_csv
+from quarry.sources.files import files_version, read_table, write_csv
 
 NUMERIC_FEATURES = ["days_since_admission", "length_of_stay", "dx_count"]
 CATEGORY_FEATURES = ["specialty", "provider_type"]
@@ -150,11 +150,11 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return bool(p.getFileSystem(spark._jsc.hadoopConfiguration()).exists(p))
 
 
-_RISK_RUNS: dict[tuple[str, str], tuple[str, str, str]] = {}
+_RISK_RUNS: dict[tuple, tuple[str, str, str]] = {}
 
 
 class RiskJob:
-    """Runs the anomaly job once per session and input folder and keeps its stored outputs.
+    """Runs the anomaly job once per session and state of the input files and keeps its stored outputs.
 
     Later queries on the same inputs (model comparison, batch prediction)
     reuse the saved model and metrics table instead of training again.
@@ -165,7 +165,7 @@ class RiskJob:
         providers = read_table(spark, base_dir, "providers")
         self.spark = spark
         self.frame = model_frame(claims, providers)
-        key = (spark.sparkContext.applicationId, os.path.abspath(base_dir) if "://" not in base_dir else base_dir)
+        key = (spark.sparkContext.applicationId, *(files_version(table) for table in (claims, providers)))
         cached = _RISK_RUNS.get(key) if out_dir is None else None
         if cached and _exists(spark, os.path.join(cached[1], "pipeline")):
             self.out, self.model_path, self.best = cached
@@ -243,7 +243,7 @@ def claims_denial_risk_job(spark, base_dir, seed: int = 42):
                                              .cast("double"))).first()[0]))
     report.write.mode("overwrite").parquet(os.path.join(out_dir, "report"))
     ranked = global_row_number(scored, [F.col("risk_score").desc(), F.col("claim_id")], "risk_rank")
-    return ranked.select("claim_id", "amount", "is_high_value", "log_amount", "is_denied", "risk_score", "risk_rank")
+    return ranked.select("claim_id", "amount", "is_high_value", "log_amount", "is_denied", "risk_score", F.col("risk_rank").cast("int"))
 
 
 # ---------------------------------------------------------------- regressions

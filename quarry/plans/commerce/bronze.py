@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import (ArrayType, DateType, IntegerType, MapType, StringType, StructField, StructType,
                                TimestampType)
 
-from quarry.sources.files import read_landed, with_audit
+from quarry.sources.files import read_landed, with_audit, write_table
 
 
 def _strings(*names: str) -> list[StructField]:
@@ -79,6 +79,17 @@ def land_bronze(raw: dict[str, DataFrame], ingestion_ts=None) -> dict[str, DataF
     return {name: with_audit(df, SOURCE_SYSTEMS[name], ingestion_ts) for name, df in raw.items()}
 
 
+def store_bronze(spark: SparkSession, paths: dict[str, str], out: str) -> dict[str, DataFrame]:
+    """Write every landed input under ``out`` with its audit columns, and read it back.
+
+    Lines that don't parse are only known while a CSV or JSON file is read whole, so reports on them
+    start from the stored tables.
+    """
+    for name, table in land_bronze(read_commerce(spark, paths)).items():
+        write_table(table, f"{out}/{name}")
+    return {name: spark.read.parquet(f"{out}/{name}") for name in paths}
+
+
 def bronze_report(raw: dict[str, DataFrame]) -> DataFrame:
     """Rows and corrupt rows per source, one aggregate per input."""
     parts = []

@@ -13,8 +13,9 @@ from quarry.functions import columns as C
 from quarry.operators.quality import flag_orphans, primary_key_violations, quality_metrics
 from quarry.plans.commerce import enrichment as E
 from quarry.plans.commerce import gold as G
-from quarry.plans.commerce.bronze import bronze_report, commerce_input_paths, read_commerce
+from quarry.plans.commerce.bronze import bronze_report, commerce_input_paths, read_commerce, store_bronze
 from quarry.plans.commerce.silver import Silver, build_silver, normalize_orders
+from quarry.session import shared_dir
 
 
 class Commerce:
@@ -48,7 +49,8 @@ class Commerce:
 
 
 def bronze_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
-    return bronze_report(Commerce(spark, base_dir).raw)
+    """Stores every landed input with its audit columns and reports good and corrupt rows."""
+    return bronze_report(store_bronze(spark, commerce_input_paths(base_dir), shared_dir(spark, "bronze")))
 
 
 def clean_customers(spark, base_dir):
@@ -202,6 +204,6 @@ def customer_validation_export(spark, base_dir):
     from quarry.sources.files import require_inputs
 
     path = commerce_input_paths(base_dir)["shop_customers"]
-    require_inputs({"shop_customers": path})
+    require_inputs(spark, {"shop_customers": path})
     checked = validate_customers(Commerce(spark, base_dir).raw["shop_customers"])
     return export_validation(checked, os.path.join(shared_dir(spark, "customer_validation"), "export"))

@@ -28,7 +28,7 @@ GOLD_PARTITIONS = {"daily_sales_summary": ["order_date"], "delivery_performance_
 
 def run_medallion(spark: SparkSession, inputs: dict[str, str], out_dir: str, as_of=E.DEFAULT_AS_OF,
                   ingestion_ts=None) -> DataFrame:
-    require_inputs(inputs)
+    require_inputs(spark, inputs)
     written: list[tuple[str, str, str]] = []
 
     def store(layer: str, name: str, df: DataFrame, partition_by=None) -> DataFrame:

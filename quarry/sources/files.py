@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-import os
+import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -114,8 +114,22 @@ def write_csv(df: DataFrame, path: str, mode: str = "overwrite") -> str:
     return path
 
 
-def require_inputs(paths: dict[str, str]) -> None:
-    """Fail fast when an expected input is missing."""
-    missing = [name for name, p in paths.items() if "://" not in p and not os.path.exists(p)]
+def _file_status(spark: SparkSession, path: str):
+    """The file system's entry for a path of any scheme, or None if nothing is there."""
+    where = spark._jvm.org.apache.hadoop.fs.Path(path)
+    system = where.getFileSystem(spark._jsc.hadoopConfiguration())
+    return system.getFileStatus(where) if system.exists(where) else None
+
+
+def files_version(df: DataFrame) -> str:
+    """A checksum of the files behind a table: their paths, sizes and modification times."""
+    found = [(path, _file_status(df.sparkSession, path)) for path in sorted(df.inputFiles())]
+    listed = "\n".join(f"{path} {status.getLen()} {status.getModificationTime()}" for path, status in found if status)
+    return hashlib.sha256(listed.encode()).hexdigest()
+
+
+def require_inputs(spark: SparkSession, paths: dict[str, str]) -> None:
+    """Fail fast when an expected input is missing, on any file system."""
+    missing = [name for name, path in paths.items() if _file_status(spark, path) is None]
     if missing:
         raise FileNotFoundError(f"missing inputs: {', '.join(sorted(missing))}")
