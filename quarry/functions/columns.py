@@ -52,8 +52,9 @@ def last_n(c, n: int) -> Column:
 
 
 def to_number(c, dtype: str = "double") -> Column:
-    """Parse text as a number; anything unparseable becomes NULL."""
-    return F.expr(f"try_cast(trim(`{c}`) as {dtype})") if isinstance(c, str) else c.try_cast(dtype)
+    """Parse text as a number; anything else, also with a type suffix as in ``12d``, becomes NULL."""
+    text = F.trim(col_of(c).cast("string"))
+    return F.when(text.rlike(r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"), text.try_cast(dtype))
 
 
 def to_bool(c) -> Column:

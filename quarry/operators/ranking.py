@@ -18,7 +18,7 @@ from quarry.session import cut_lineage
 
 
 def global_row_number(df: DataFrame, order: Sequence[Column], name: str = "row_number") -> DataFrame:
-    """1-based position of every row under ``order`` (make the order total for stable results)."""
+    """1-based position (a long) of every row under ``order`` (make the order total for stable results)."""
     tagged = (df.orderBy(*order)
               .withColumn("_pid", F.spark_partition_id())
               .withColumn("_mid", F.monotonically_increasing_id()))
@@ -32,7 +32,7 @@ def global_row_number(df: DataFrame, order: Sequence[Column], name: str = "row_n
         .alias("_off"))
     local = F.col("_mid") - F.shiftleft(F.col("_pid").cast("long"), 33)
     return (tagged.join(F.broadcast(offsets), "_pid")
-            .withColumn(name, (F.coalesce(F.col("_off"), F.lit(0)) + local + 1).cast("int"))
+            .withColumn(name, F.coalesce(F.col("_off"), F.lit(0)) + local + 1)
             .drop("_pid", "_mid", "_off"))
 
 

@@ -104,7 +104,7 @@ def high_value_claims(claims: DataFrame, threshold: float = 2000) -> DataFrame:
     big = claims.filter(F.col("total_billed_amount") > threshold).select(
         "claim_id", "member_id", "provider_id", "claim_date", "claim_status", "total_billed_amount")
     ranked = global_row_number(big, [F.col("total_billed_amount").desc(), F.col("claim_id")], "value_rank")
-    return ranked.select("value_rank", "claim_id", "member_id", "provider_id", "claim_date", "claim_status",
+    return ranked.select(F.col("value_rank").cast("int"), "claim_id", "member_id", "provider_id", "claim_date", "claim_status",
                          "total_billed_amount")
 
 

@@ -15,7 +15,7 @@ import math
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
 
@@ -74,15 +74,18 @@ def path_lengths(tree: dict, x: np.ndarray) -> np.ndarray:
     return depth + np.array([c_factor(v) for v in leaf_sizes])
 
 
+def sampled(code: Column, share: float) -> Column:
+    """True for about ``share`` of all 64-bit hashes, however small the share is."""
+    return code / F.lit(2.0**64) + 0.5 < F.lit(share)
+
+
 def fit(df: DataFrame, features: list[str], trees: int = 100, sample_size: int = 256, seed: int = 42) -> dict:
     ship_package(df.sparkSession)
     n = df.count()
     psi = min(sample_size, n)
     p = psi / max(n, 1)
     max_depth = int(math.ceil(math.log2(max(psi, 2))))
-    member = F.filter(F.sequence(F.lit(0), F.lit(trees - 1)),
-                      lambda i: F.pmod(F.xxhash64(F.col("_rid"), i, F.lit(seed)), F.lit(1_000_000))
-                      < int(p * 1_000_000))
+    member = F.filter(F.sequence(F.lit(0), F.lit(trees - 1)), lambda i: sampled(F.xxhash64(F.col("_rid"), i, F.lit(seed)), p))
     rows = (df.select(F.monotonically_increasing_id().alias("_rid"), *[F.col(c).cast("double") for c in features])
             .select(F.explode(member).alias("tree"), *features))
     schema = StructType([StructField("tree", LongType()), StructField("model", StringType())])
