@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from quarry.functions import columns as C
 from quarry.operators.quality import flag_orphans, primary_key_violations, quality_metrics
+from quarry.plans.commerce import accounts as A
 from quarry.plans.commerce import enrichment as E
 from quarry.plans.commerce import gold as G
 from quarry.plans.commerce.bronze import bronze_report, commerce_input_paths, read_commerce, store_bronze
@@ -156,6 +157,20 @@ def fraud_risk_scores(spark, base_dir):
     return G.fraud_risk_scores(c.fact(), c.silver.payments.clean, c.raw["fraud_reference"], c.delivery_report())
 
 
+def campaign_revenue(spark, base_dir):
+    c = Commerce(spark, base_dir)
+    return A.campaign_revenue(c.silver.orders.clean, c.clicks())
+
+
+def payment_reconciliation(spark, base_dir):
+    s = Commerce(spark, base_dir).silver
+    return A.payment_reconciliation(s.orders.clean, s.payments.clean)
+
+
+def customer_segments(spark, base_dir):
+    return A.customer_segments(Commerce(spark, base_dir).c360())
+
+
 def late_arrival_flags(spark, base_dir, late_days: int = 2):
     """Every order row whose time parses, flagged when it landed more than ``late_days`` late."""
     raw = Commerce(spark, base_dir).raw["shop_orders"]
