@@ -179,6 +179,28 @@ def binary_metrics(scored: DataFrame, label: str = "label", prediction: str = "p
     return out
 
 
+def class_report(scored: DataFrame, label: str = "label", prediction: str = "prediction") -> DataFrame:
+    """Precision, recall, F1 and support per class, and their plain and weighted means (0 on a zero divisor)."""
+    def ratio(a, b):
+        return F.when(b != 0, a / b).otherwise(F.lit(0.0))
+
+    pairs = scored.groupBy(F.col(label).alias("label"), F.col(prediction).alias("prediction")).agg(F.count(F.lit(1)).alias("n"))
+    side = F.explode(F.array(F.struct(F.col("label").alias("class"), F.col("n").alias("support"), F.lit(0).cast("long").alias("predicted")),
+                             F.struct(F.col("prediction").alias("class"), F.lit(0).cast("long").alias("support"), F.col("n").alias("predicted"))))
+    correct = F.when(F.col("label") == F.col("prediction"), F.col("n")).otherwise(F.lit(0))
+    per = pairs.select(correct.alias("correct"), side.alias("side")).groupBy("side.class").agg(
+        (F.sum("correct") / 2).alias("correct"), F.sum("side.support").alias("support"), F.sum("side.predicted").alias("predicted"))
+    per = (per.withColumn("precision", ratio(F.col("correct"), F.col("predicted"))).withColumn("recall", ratio(F.col("correct"), F.col("support")))
+           .withColumn("f1", ratio(2 * F.col("precision") * F.col("recall"), F.col("precision") + F.col("recall"))))
+    scores = ["precision", "recall", "f1"]
+    total = [F.coalesce(F.sum("support"), F.lit(0)).alias(c) for c in ("support", "predicted")]
+    plain = per.agg(*[F.coalesce(F.avg(c), F.lit(0.0)).alias(c) for c in scores], *total)
+    weighted = per.agg(*[F.coalesce(F.sum(F.col(c) * F.col("support")) / F.sum("support"), F.lit(0.0)).alias(c) for c in scores], *total)
+    columns = [*scores, "support", "predicted"]
+    return (per.select(F.col("class").cast("string").alias("class"), *columns)
+            .union(plain.select(F.lit("macro avg"), *columns)).union(weighted.select(F.lit("weighted avg"), *columns)))
+
+
 def roc_auc(scored: DataFrame, label: str = "label", score: str = "score") -> float | None:
     groups = scored.groupBy(F.col(score).cast("double").alias("_s")).agg(
         F.count_if(F.col(label) == 1).alias("_pos"), F.count_if(F.col(label) != 1).alias("_neg"))

@@ -106,3 +106,37 @@ def test_tick_feed_rules(spark):
     r = ok.collect()
     assert len(r) == 1 and r[0].mid == decimal.Decimal("1.100000")
     assert sorted(x.reason for x in bad.collect()) == ["invalid_number", "unknown_instrument"]
+
+
+def test_latest_vote_replaces_earlier_ones(spark):
+    t = dt.datetime(2024, 1, 1)
+    votes = spark.createDataFrame([(1, 5, 1, t, 1), (1, 5, -1, t, 2), (1, 6, 1, t, 3), (1, 5, -1, t, 2), (2, 5, -1, t, 4)],
+                                  "post_id long, voter long, value int, ts timestamp, vote_id long")
+    got = {tuple(r) for r in ledger.vote_scores(votes).collect()}
+    assert got == {(1, 1, 1, 0), (2, 0, 1, -1)}
+
+
+def test_book_executes_what_passed_and_keeps_the_rest(spark, tmp_path):
+    # Made-up orders: one priced, one without an instrument, one over the limit, one without a client.
+    t = dt.datetime(2024, 1, 1)
+    orders = spark.createDataFrame([(1, 10, 7, 1000000.0, t, 1), (2, 10, 8, 5.0, t, 2), (3, 10, 7, 9e9, t, 3), (4, None, 7, 5.0, t, 4)],
+                                   "order_id long, client_id long, instrument_id long, notional double, created_at timestamp, idempotency_key long")
+    limits = spark.createDataFrame([(10, 1e8, 0.0)], "client_id long, daily_limit double, current_exposure double")
+    restricted = spark.createDataFrame([], "client_id long, instrument_id long")
+    inst = spark.createDataFrame([(7, 5.25, 5, "USD")], "instrument_id long, coupon double, years long, currency string")
+    ticks = spark.createDataFrame([(7, t, 1, 5.70, 125)], "instrument_id long, ts timestamp, tick_id long, yield_percent double, spread_bps long")
+
+    def book(folder, kill_switch=False):
+        trading.store_book(orders, limits, restricted, inst, ticks, folder, kill_switch)
+        found = trading.book_totals(spark.read.parquet(f"{folder}/executions"), spark.read.parquet(f"{folder}/rejected_orders"))
+        return {(r.client_id, r.currency): tuple(r)[2:] for r in found.collect()}
+
+    zero = decimal.Decimal("0.00")
+    assert book(str(tmp_path / "open")) == {
+        (10, "USD"): (2, 1, 1, 0, decimal.Decimal("940875.00"), decimal.Decimal("425.00")),
+        (10, "XXX"): (1, 0, 1, 1, zero, zero), (None, "USD"): (1, 1, 0, 0, zero, zero)}
+    events = spark.read.parquet(str(tmp_path / "open" / "status_events")).orderBy("order_id", "step").collect()
+    assert [e.to_status for e in events if e.order_id == 1] == ["NEW", "VALIDATED", "ACCEPTED", "ROUTED", "EXECUTED"]
+    assert [(e.from_status, e.to_status) for e in events if e.order_id == 3] == [
+        (None, "NEW"), ("NEW", "VALIDATED"), ("VALIDATED", "RISK_REJECTED")]
+    assert all(total[1] == total[0] and total[4:] == (zero, zero) for total in book(str(tmp_path / "closed"), True).values())

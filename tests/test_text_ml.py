@@ -168,3 +168,13 @@ def lib_cos(idx, chunk_id, token):
     rows = [r for r in idx.filter(F.col("chunk_id") == chunk_id).collect() if r.token == token]
     # the question has two distinct tokens of weight 1/sqrt(2); only one is in the chunk
     return rows[0].weight / math.sqrt(2) if rows else 0.0
+
+
+def test_class_report_averages(spark):
+    from quarry.plans import ml
+    scored = spark.createDataFrame([("a", "a"), ("a", "a"), ("a", "b"), ("b", "b"), ("c", "a")], "label string, prediction string")
+    got = {r["class"]: tuple(round(v, 6) for v in tuple(r)[1:]) for r in ml.class_report(scored).collect()}
+    third = round(2 / 3, 6)
+    assert got == {"a": (third, third, third, 3, 3), "b": (0.5, 1.0, third, 1, 2), "c": (0.0, 0.0, 0.0, 1, 0),
+                   "macro avg": (round(7 / 18, 6), round(5 / 9, 6), round(4 / 9, 6), 5, 5),
+                   "weighted avg": (0.5, 0.6, round(8 / 15, 6), 5, 5)}
