@@ -1,5 +1,6 @@
 import datetime as dt
 import math
+from dataclasses import replace
 
 import numpy as np
 from pyspark.sql import functions as F
@@ -178,3 +179,62 @@ def test_class_report_averages(spark):
     assert got == {"a": (third, third, third, 3, 3), "b": (0.5, 1.0, third, 1, 2), "c": (0.0, 0.0, 0.0, 1, 0),
                    "macro avg": (round(7 / 18, 6), round(5 / 9, 6), round(4 / 9, 6), 5, 5),
                    "weighted avg": (0.5, 0.6, round(8 / 15, 6), 5, 5)}
+
+
+def _brute_force(questions, index, chunks, tickets, profile, passes, bonus, k):
+    """Scores every question against every chunk in plain Python."""
+    vectors = {}
+    for r in index.collect():
+        vectors.setdefault(r.chunk_id, {})[r.token] = r.weight
+    owner = {r.chunk_id: r.ticket_key for r in chunks.collect()}
+    states = {r.ticket_key: r for r in tickets.collect()}
+    out = set()
+    for q in questions.collect():
+        tokens = q.text.lower().split()
+        counts = {t: tokens.count(t) for t in tokens}
+        norm = math.sqrt(sum(n * n for n in counts.values()))
+        best = {}
+        for chunk, key in sorted(owner.items()):
+            t, has = states[key], vectors.get(chunk, {})
+            boost = ((profile.blocked_boost if "blocked" in counts and (t.status.lower() == "blocked" or "blocked" in t.labels) else 0)
+                     + (profile.unassigned_boost if "unassigned" in counts and t.assignee is None else 0)
+                     + (profile.label_boost if set(t.labels) & set(counts) else 0)
+                     + (profile.component_boost if set(t.components) & set(counts) else 0))
+            score = round(profile.keyword_weight * sum(w in has for w in counts) / len(counts)
+                          + profile.cosine_weight * sum(has.get(w, 0) * n / norm for w, n in counts.items()) + boost, 6)
+            if score > 0 and passes(q, t) and score > best.get(key, (0,))[0]:
+                best[key] = (score, chunk)
+        ranked = sorted((-round(score + bonus(q, states[key]), 6), key, chunk) for key, (score, chunk) in best.items())
+        out |= {(q.question_id, i + 1, key, chunk, -score) for i, (score, key, chunk) in enumerate(ranked[:k])}
+    return out
+
+
+def test_searches_equal_brute_force(spark):
+    # Made-up tickets whose words, states, labels and components repeat in different rhythms.
+    raw = spark.createDataFrame(
+        [(f"tkt-{i:02}", f"word{i % 3}", "calm", ["Open", "In Progress", "Blocked"][i % 3], "Low", None if i % 4 == 0 else "dev",
+          ["red", "blue"][:i % 3], ["core"] if i % 5 == 0 else [], ["done"] if i % 2 else [], [], None, "fixed" if i % 7 == 0 else None, None)
+         for i in range(40)], RAW_SCHEMA)
+    tickets = TK.normalize_tickets(raw)
+    chunks = TK.chunk_tickets(tickets)
+    index = TK.term_index(chunks)
+    asked = spark.createDataFrame(
+        [(1, "zzz red core", "in progress", None), (2, "word1 unassigned", None, "BLUE"), (3, "word2 blocked", "In", None),
+         (4, "missing assignee core", None, None), (5, "acceptance criteria blue unresolved", None, None)],
+        "question_id long, text string, want_status string, want_label string")
+    asked = asked.selectExpr("*", *[f"cast(null as string) as want_{c}" for c in ("priority", "assignee", "project")])
+
+    def passes(q, t):
+        return ((q.want_status is None or q.want_status.lower() == t.status.lower())
+                and (q.want_label is None or q.want_label.lower() in t.labels))
+
+    def bonus(q, t):
+        resolved = t.resolution is not None
+        return (0.25 * ("blocked" in q.text and t.status == "Blocked") + 0.2 * ("unresolved" in q.text and not resolved)
+                + 0.2 * ("missing assignee" in q.text and t.assignee is None)
+                + 0.2 * ("acceptance criteria" in q.text and not t.acceptance_criteria))
+
+    got = {tuple(r)[:5] for r in R.filtered_search(asked, index, chunks, tickets, 4).collect()}
+    assert got == _brute_force(asked, index, chunks, tickets, replace(R.BACKEND, component_boost=0.0), passes, lambda q, t: 0, 4)
+    got = {tuple(r)[:5] for r in R.reranked_search(asked, index, chunks, tickets, 4).collect()}
+    assert got == _brute_force(asked, index, chunks, tickets, R.LIBRARY, lambda q, t: True, bonus, 4)
