@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from quarry.operators.ranking import global_row_number, top_k_per_group
 from quarry.operators.stats import describe, exact_median, exact_quantiles, histogram, zscore_outliers
+from quarry.session import shared_dir
 from quarry.sources.files import read_table
 
 AMOUNTS = ["total_billed_amount", "total_allowed_amount", "total_paid_amount"]
@@ -307,9 +308,11 @@ def claim_features_job(spark, base_dir):
     return claim_features(c, p).select(*CLAIM_FEATURE_COLUMNS)
 
 
-def claim_anomaly_label_job(spark, base_dir):
-    return anomaly_label(read_table(spark, base_dir, "claims")).select(
-        "claim_id", "billed_amount", "threshold", "is_anomaly")
+def claim_anomaly_label_job(spark, base_dir, report_dir: str | None = None):
+    """Every claim's label; the share of each class is stored in ``report_dir``."""
+    labelled = anomaly_label(read_table(spark, base_dir, "claims"))
+    class_shares(labelled).write.parquet(report_dir or shared_dir(spark, "claim_class_shares"))
+    return labelled.select("claim_id", "billed_amount", "threshold", "is_anomaly")
 
 
 def describe_claim_amounts_job(spark, base_dir):

@@ -70,8 +70,7 @@ def path_lengths(tree: dict, x: np.ndarray) -> np.ndarray:
         node[idx] = np.where(go_left, l[node[idx]], r[node[idx]])
         depth[idx] += 1
         active = f[node] >= 0
-    leaf_sizes = s[node]
-    return depth + np.array([c_factor(v) for v in leaf_sizes])
+    return depth + np.array([c_factor(v) for v in s])[node]
 
 
 def sampled(code: Column, share: float) -> Column:

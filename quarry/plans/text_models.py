@@ -82,4 +82,5 @@ def text_classifier_job(spark: SparkSession, base_dir: str, vocab_size: int = 15
     pred = spark.read.parquet(os.path.join(out, "predictions"))
     (pred.groupBy("quality", "prediction").agg(F.count(F.lit(1)).alias("n"))
      .write.mode("overwrite").parquet(os.path.join(out, "confusion")))
+    pred.agg(F.avg((F.col("quality") == F.col("prediction")).cast("int")).alias("accuracy")).write.parquet(os.path.join(out, "accuracy"))
     return pred

@@ -76,3 +76,9 @@ def test_hash_split_is_stable_and_near_share(spark, medium):
     assert rows(a) == rows(b)
     share = a.filter(F.col("split") == "test").count() / a.count()
     assert abs(share - 0.2) < 0.02
+
+
+def test_class_shares_are_stored(spark, small, tmp_path):
+    labelled = CL.claim_anomaly_label_job(spark, small, str(tmp_path / "shares"))
+    shares = {r.is_anomaly: r.share for r in spark.read.parquet(str(tmp_path / "shares")).collect()}
+    assert abs(shares[1] - labelled.where("is_anomaly = 1").count() / labelled.count()) < 1e-12 and abs(sum(shares.values()) - 1) < 1e-12
