@@ -1,9 +1,11 @@
 """Language-model scores of documents from a stupid-backoff bigram model counted on the documents themselves.
 
-The vocabulary is the most frequent words of all texts, up to a bound; rarer words share one unknown
-word. Each document's word pairs are exploded once per distinct pair and dealt out by the pair's hash.
-There the pairs of all documents form one partition of the count table, which is joined to the
-exploded pairs; each document's part of the sum goes back to its own group, where it is added up.
+Every word counts as itself. The most frequent ones are numbered, and each task holds their counts;
+this only saves traffic and never changes a score. Each document's distinct word pairs are dealt out
+with their multiplicity: a pair of numbered words by the pair's hash, any other by the hash of its rarer
+words, so that each such word's group has all its pairs and hence its count. A pair of two rare words goes
+to both groups: the second word's scores it if it backs off, otherwise the first word's. Each document's
+part of the sum goes back to its own group, where it is added up.
 A pair that the texts hold at least ``least_count`` times scores its count over that of its first word;
 any other backs off to a fixed part of its second word's share of all words.
 
@@ -24,6 +26,9 @@ from quarry.llm.common import BoundedCache, WordSequences, arrow_map, from_plane
 from quarry.session import ship_package
 
 _NO_ID = -(2**63)
+#: Set in the code of a word without a number; the other bits are its hash.
+_RARE = np.uint64(1 << 63)
+_MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
 def count_words(texts: DataFrame) -> DataFrame:
@@ -58,61 +63,89 @@ def vocabulary(texts: DataFrame, size: int) -> tuple[np.ndarray, np.ndarray, int
 
 def score_documents(docs: DataFrame, vocabulary_size: int = 200_000, backoff: float = 0.4, least_count: int = 2,
                     group_pairs: int = 4_000_000, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """``key``, ``n_words``, ``log_score`` (natural logarithm, summed over the words) and ``per_word``."""
+    """``key``, ``n_words``, ``log_score`` (natural logarithm, summed over the words) and ``per_word``.
+
+    ``vocabulary_size`` bounds the numbered words, ``group_pairs`` about how many pairs a group has.
+    """
     spark = docs.sparkSession
     ship_package(spark)
     texts = docs.select(F.coalesce(F.col(key).cast("long"), F.lit(_NO_ID)).alias("doc"), F.col(text).alias("text"))
     words, counts, total = vocabulary(texts, vocabulary_size)
-    unknown = len(words)
-    # Of each word id: its count; then the unknown word, and the start of a text, which no word follows back to.
-    share = spark.sparkContext.broadcast((words, np.append(counts, [max(1, total - int(counts.sum())), max(1, total)])))
+    start = len(words)
+    # The counts by number; the last is for the start of a text, which counts as often as all words.
+    share = spark.sparkContext.broadcast((words, np.append(counts, max(1, total))))
     tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
     parts = max(tasks, math.ceil(total / group_pairs))
 
     def explode(batches):
         import xxhash
 
-        number = dict(zip(share.value[0].view(np.uint64).tolist(), range(unknown), strict=True))
-        ids = BoundedCache(lambda word: number.get(xxhash.xxh3_64_intdigest(word), unknown), 400_000)
-        docs, pairs, times, held = [], [], [], 0
+        number = dict(zip(share.value[0].view(np.uint64).tolist(), range(start), strict=True))
+
+        def code(word: bytes) -> int:
+            hashed = xxhash.xxh3_64_intdigest(word)
+            return number.get(hashed, hashed | 1 << 63)
+
+        codes = BoundedCache(code, 400_000)
+        docs, firsts, seconds, times, held = [], [], [], [], 0
 
         def flush():
-            doc = np.repeat(np.array(docs, np.int64), [len(p) for p in pairs])
-            pair, n = np.concatenate(pairs), np.concatenate(times).astype(np.uint32)
-            part = ((pair.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(33)) % np.uint64(parts)).astype(np.int32)
-            yield _packed(part, doc, pair, n)
+            doc = np.repeat(np.array(docs, np.int64), [len(n) for n in times])
+            first, second, n = np.concatenate(firsts), np.concatenate(seconds), np.concatenate(times).astype(np.uint32)
+            leads, follows = first >= _RARE, second >= _RARE
+            plain = ~(leads | follows)
+            pair = first[plain] * np.uint64(start + 1) + second[plain]
+            yield _packed(_part(pair, parts), doc[plain], pair, n[plain])
+            # In a rare word's group the highest bit tells that the word comes first.
+            word = np.concatenate([first[leads], second[follows] ^ _RARE])
+            yield _packed(-1 - _part(word | _RARE, parts), np.concatenate([doc[leads], doc[follows]]), word,
+                          np.concatenate([n[leads], n[follows]]), np.concatenate([second[leads], first[follows]]))
 
         for batch in slices(batches):
             for doc, content in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
                 tokens = (content or "").encode().split()
                 if tokens:
-                    ids.trim()
-                    own = np.fromiter(map(ids.__getitem__, tokens), np.int64, len(tokens))
-                    pair, n = np.unique(np.append(unknown + 1, own[:-1]) * (unknown + 2) + own, return_counts=True)
+                    codes.trim()
+                    second = np.fromiter(map(codes.__getitem__, tokens), np.uint64, len(tokens))
+                    first = np.append(np.uint64(start), second[:-1])
+                    _, at, n = np.unique(first * _MIX + second, return_index=True, return_counts=True)
                     docs.append(doc)
-                    pairs.append(pair)
+                    firsts.append(first[at])
+                    seconds.append(second[at])
                     times.append(n)
-                    held += len(pair)
+                    held += len(n)
             if held >= 1_000_000:
                 yield from flush()
-                docs, pairs, times, held = [], [], [], 0
+                docs, firsts, seconds, times, held = [], [], [], [], 0
         if held:
             yield from flush()
 
     def look_up(table: pa.Table) -> pa.Table:
-        doc, pair, n = _unpacked(table)
-        _, at = np.unique(pair, return_inverse=True)
-        seen = np.bincount(at, n)[at]
-        first, second = np.divmod(pair, unknown + 2)
+        doc, value, n, other = _unpacked(table)
         of = share.value[1]
-        score = np.where(seen >= least_count, seen / np.maximum(of[first], seen), backoff * of[second] / total)
+        if table.column("part")[0].as_py() >= 0:
+            _, at = np.unique(value, return_inverse=True)
+            seen = np.bincount(at, n)[at]
+            first, second = (x.astype(np.int64) for x in np.divmod(value, np.uint64(start + 1)))
+            before, after = of[first], of[second]
+        else:
+            _, at = np.unique(value * _MIX + other, return_inverse=True)
+            seen = np.bincount(at, n)[at]
+            leads = value >= _RARE
+            _, at = np.unique(value | _RARE, return_inverse=True)
+            own = np.bincount(at, np.where(leads, 0, n))[at]
+            numbered = other < _RARE
+            others = of[np.where(numbered, other, 0).astype(np.int64)]
+            before, after = np.where(leads, own, others), np.where(leads, others, own)
+            here = numbered | (leads == (seen >= least_count))
+            doc, n, seen, before, after = doc[here], n[here], seen[here], before[here], after[here]
+        score = np.where(seen >= least_count, seen / np.maximum(before, seen), backoff * after / total)
         docs, at = np.unique(doc, return_inverse=True)
         log = np.bincount(at, n * np.log(score)).astype(np.float64)
-        part = ((docs.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(33)) % np.uint64(parts)).astype(np.int32)
-        return pa.Table.from_batches([_packed(part, docs, log.view(np.int64), np.bincount(at, n).astype(np.uint32))])
+        return pa.Table.from_batches([_packed(_part(docs.view(np.uint64), parts), docs, log.view(np.uint64), np.bincount(at, n).astype(np.uint32))])
 
     def add_up(table: pa.Table) -> pa.Table:
-        doc, log, n = _unpacked(table)
+        doc, log, n, _ = _unpacked(table)
         docs, at = np.unique(doc, return_inverse=True)
         return pa.table({"doc": docs, "n_words": np.bincount(at, n).astype(np.int64), "log_score": np.bincount(at, log.view(np.float64))})
 
@@ -124,26 +157,31 @@ def score_documents(docs: DataFrame, vocabulary_size: int = 200_000, backoff: fl
                         "log_score", (F.col("log_score") / F.col("n_words")).alias("per_word"))
 
 
-_PACKED = "part int, docs binary, lengths binary, `values` binary, times binary"
+_PACKED = "part int, docs binary, lengths binary, `values` binary, times binary, others binary"
+
+
+def _part(value: np.ndarray, parts: int) -> np.ndarray:
+    return ((value * _MIX >> np.uint64(33)) % np.uint64(parts)).astype(np.int32)
 
 
-def _packed(part: np.ndarray, doc: np.ndarray, value: np.ndarray, times: np.ndarray) -> pa.RecordBatch:
+def _packed(part: np.ndarray, doc: np.ndarray, value: np.ndarray, times: np.ndarray, other: np.ndarray | None = None) -> pa.RecordBatch:
     """One row per part with the documents, values and multiplicities that belong there."""
     order = np.argsort(part, kind="stable")
-    starts = np.flatnonzero(np.append(True, part[order][1:] != part[order][:-1]))
+    starts = np.flatnonzero(np.append(True, part[order][1:] != part[order][:-1])) if len(order) else []
     rows = []
-    for chosen in np.split(order, starts[1:]):
+    for chosen in np.split(order, starts[1:]) if len(order) else []:
         own = doc[chosen]
         change = np.flatnonzero(np.append(True, own[1:] != own[:-1]))
         lengths = np.diff(np.append(change, len(own))).astype(np.uint32)
-        rows.append((int(part[chosen[0]]), to_planes(own[change]), to_planes(lengths), to_planes(value[chosen]), to_planes(times[chosen])))
-    columns = zip(*rows, strict=True)
-    return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, [pa.int32(), *[pa.binary()] * 4], strict=True)],
-                                      ["part", "docs", "lengths", "values", "times"])
+        rows.append((int(part[chosen[0]]), to_planes(own[change]), to_planes(lengths), to_planes(value[chosen]), to_planes(times[chosen]),
+                     b"" if other is None else to_planes(other[chosen])))
+    columns = zip(*rows, strict=True) if rows else [[]] * 6
+    return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, [pa.int32(), *[pa.binary()] * 5], strict=True)],
+                                      ["part", "docs", "lengths", "values", "times", "others"])
 
 
-def _unpacked(table: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    docs, lengths, values, times = (table.column(name).to_pylist() for name in ("docs", "lengths", "values", "times"))
+def _unpacked(table: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    docs, lengths, values, times, others = (table.column(name).to_pylist() for name in ("docs", "lengths", "values", "times", "others"))
     doc = [np.repeat(from_planes(d, np.int64), from_planes(n, np.uint32)) for d, n in zip(docs, lengths, strict=True)]
-    return (np.concatenate(doc), np.concatenate([from_planes(v, np.int64) for v in values]),
-            np.concatenate([from_planes(t, np.uint32) for t in times]))
+    return (np.concatenate(doc), np.concatenate([from_planes(v, np.uint64) for v in values]),
+            np.concatenate([from_planes(t, np.uint32) for t in times]), np.concatenate([from_planes(o, np.uint64) for o in others]))

@@ -126,18 +126,31 @@ def test_common_prefixes_are_lengthened_consistently():
     assert routes[0][3:].tolist() == routes[1][1:].tolist()
 
 
+def _check_scores(frame, **settings):
+    words = {r["doc_id"]: (r["text"] or "").encode().split() for r in frame.collect()}
+    counts = Counter(w for own in words.values() for w in own)
+    total = sum(counts.values())
+    pairs = Counter((a, b) for own in words.values() for a, b in zip([None, *own], own, strict=False))
+    rows = lm_score.score_documents(frame, **settings).collect()
+    assert len(rows) == len(words)
+    for row in rows:
+        own = words[row["doc_id"]]
+        expected = sum(math.log(pairs[a, b] / (total if a is None else counts[a]) if pairs[a, b] >= 2 else 0.4 * counts[b] / total)
+                       for a, b in zip([None, *own], own, strict=False))
+        assert row["n_words"] == len(own)
+        assert row["log_score"] is None if not own else math.isclose(row["log_score"], expected, rel_tol=1e-9)
+
+
 def test_language_model_scores_equal_brute_force(spark, small, odd_docs, no_docs):
     docs = spark.read.parquet(f"{small}/documents.parquet")
     for frame in (docs, odd_docs.where("doc_id is not null").dropDuplicates(["doc_id"])):
-        words = {r["doc_id"]: (r["text"] or "").encode().split() for r in frame.collect()}
-        counts = Counter(w for own in words.values() for w in own)
-        total = sum(counts.values())
-        pairs = Counter((a, b) for own in words.values() for a, b in zip([None, *own], own, strict=False))
-        for row in lm_score.score_documents(frame).collect():
-            own = words[row["doc_id"]]
-            expected = sum(math.log(pairs[a, b] / (total if a is None else counts[a]) if pairs[a, b] >= 2 else 0.4 * counts[b] / total)
-                           for a, b in zip([None, *own], own, strict=False))
-            assert row["n_words"] == len(own)
-            assert row["log_score"] is None if not own else math.isclose(row["log_score"], expected, rel_tol=1e-9)
+        for size in (200_000, 100, 0):
+            _check_scores(frame, vocabulary_size=size)
     assert lm_score.score_documents(no_docs).count() == 0
     assert lm_score.score_documents(docs, vocabulary_size=100).where("per_word < 0").count() == docs.count()
+
+
+def test_rare_words_count_as_themselves_in_large_vocabularies(spark):
+    # Made up: more different words than are numbered.
+    text = " ".join(f"w{i}" for i in range(210_000))
+    _check_scores(spark.createDataFrame([(1, text), (2, text[:100_000])], "doc_id long, text string"))
