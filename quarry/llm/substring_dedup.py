@@ -9,8 +9,9 @@ and reports the others. Suffixes travel packed, as hashes of their first ``windo
 
 A word is a maximal run without ASCII white space. It is removed if a window over it also starts in a
 document with a smaller id. Windows are judged on the input. A null text has no words. Documents
-without an id count as later than all others. A repeated row has the same id, so it removes nothing
-from its copy. An empty table gives an empty result; other columns are ignored.
+without an id count as later than all others. Rows that share an id, or have none, remove nothing from
+each other, whether their texts are equal or not. An empty table gives an empty result; other columns
+are ignored.
 """
 
 from __future__ import annotations
@@ -30,7 +31,7 @@ from quarry.session import ship_package
 _LAST = 2**63 - 1
 #: Bytes of a window's hash that travel; the group it travels to narrows it further.
 _HASH_BYTES = 7
-_PACKED = "part int, docs binary, counts binary, positions binary, hashes binary"
+_PACKED = "part int, docs binary, salts binary, counts binary, hashes binary"
 
 
 def prefix_lengths(window: int) -> tuple[int, int, int]:
@@ -69,7 +70,7 @@ def plan_groups(docs: DataFrame, window: int, suffixes: int, sample: int = 2000)
         for batch in slices(batches):
             found: dict[int, list[np.ndarray]] = {length: [] for length in lengths}
             total = 0
-            for text in batch.column(1).to_pylist():
+            for text in batch.column(2).to_pylist():
                 sums = sequences.sums((text or "").encode().split())
                 count = max(0, len(sums) - window)
                 total += count
@@ -92,31 +93,41 @@ def plan_groups(docs: DataFrame, window: int, suffixes: int, sample: int = 2000)
     return parts, common
 
 
-def _pack(part: np.ndarray, doc: np.ndarray, position: np.ndarray, code: np.ndarray | None = None) -> pa.RecordBatch:
-    """One row per part with its suffixes; hashes only for parts that are open."""
+def _starts(*columns: np.ndarray) -> np.ndarray:
+    """Where a run of equal rows begins."""
+    changed = np.zeros(max(0, len(columns[0]) - 1), bool)
+    for column in columns:
+        changed |= column[1:] != column[:-1]
+    return np.flatnonzero(np.append(True, changed)) if len(columns[0]) else np.zeros(0, np.int64)
+
+
+def _pack(part: np.ndarray, doc: np.ndarray, salt: np.ndarray, code: np.ndarray) -> pa.RecordBatch:
+    """One row per part with its suffixes."""
     order = np.argsort(part, kind="stable")
-    starts = np.flatnonzero(np.append(True, part[order][1:] != part[order][:-1])) if len(order) else []
     rows = []
-    for chosen in np.split(order, starts[1:]) if len(order) else []:
-        own, number = doc[chosen], int(part[chosen[0]])
-        change = np.flatnonzero(np.append(True, own[1:] != own[:-1]))
+    for chosen in np.split(order, _starts(part[order])[1:]) if len(order) else []:
+        own, own_salt = doc[chosen], salt[chosen]
+        change = _starts(own, own_salt)
         counts = np.diff(np.append(change, len(own))).astype(np.uint32)
-        hashes = b"" if code is None or number < 0 else to_planes(code[chosen], _HASH_BYTES)
-        rows.append((number, to_planes(own[change]), to_planes(counts), to_planes(position[chosen]), hashes))
+        rows.append((int(part[chosen[0]]), to_planes(own[change]), to_planes(own_salt[change]), to_planes(counts),
+                     to_planes(code[chosen], _HASH_BYTES)))
     columns = zip(*rows, strict=True) if rows else [[]] * 5
     return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, [pa.int32(), *[pa.binary()] * 4], strict=True)],
-                                      ["part", "docs", "counts", "positions", "hashes"])
+                                      ["part", "docs", "salts", "counts", "hashes"])
 
 
-def _unpack(table: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Document and position of every suffix in the rows, and how many each row has."""
-    docs, counts, positions = (table.column(name).to_pylist() for name in ("docs", "counts", "positions"))
-    doc = [np.repeat(from_planes(d, np.int64), from_planes(n, np.uint32)) for d, n in zip(docs, counts, strict=True)]
-    return np.concatenate(doc), np.concatenate([from_planes(p, np.uint32) for p in positions]), np.array([len(d) for d in doc])
+def _unpack(table: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Document, salt and hash of every suffix in the rows, and how many each row has."""
+    docs, salts, counts, hashes = (table.column(name).to_pylist() for name in ("docs", "salts", "counts", "hashes"))
+    counts = [from_planes(n, np.uint32) for n in counts]
+    doc = [np.repeat(from_planes(d, np.int64), n) for d, n in zip(docs, counts, strict=True)]
+    salt = [np.repeat(from_planes(s, np.uint32), n) for s, n in zip(salts, counts, strict=True)]
+    code = [from_planes(h, np.uint64, _HASH_BYTES) for h in hashes]
+    return np.concatenate(doc), np.concatenate(salt), np.concatenate(code), np.array([len(d) for d in doc])
 
 
 def _packed_suffixes(batches, window: int, parts: int, common: dict[int, np.ndarray], at_once: int) -> Iterator[pa.RecordBatch]:
-    """Each distinct window of the texts at hand once, for its smallest document, packed by group.
+    """Each distinct window of the texts at hand once per document, packed by group.
 
     Where the texts at hand settle that a later document repeats a window, that suffix travels as
     settled: its group number is negative.
@@ -125,25 +136,24 @@ def _packed_suffixes(batches, window: int, parts: int, common: dict[int, np.ndar
     docs, hashes, routes, held = [], [], [], 0
 
     def flush():
-        lengths = [len(h) for h in hashes]
-        doc = np.repeat(np.array(docs, np.int64), lengths)
-        position = np.concatenate([np.arange(n, dtype=np.uint32) for n in lengths])
-        code, part = np.concatenate(hashes), np.concatenate(routes)
-        order = np.lexsort((doc, code))
-        sorted_code, sorted_doc = code[order], doc[order]
-        new_code = np.append(True, sorted_code[1:] != sorted_code[:-1])
-        first_of_doc = new_code | np.append(True, sorted_doc[1:] != sorted_doc[:-1])
-        settled = order[first_of_doc & ~new_code]
+        by_doc = sorted(range(len(docs)), key=docs.__getitem__)
+        lengths = [len(hashes[i]) for i in by_doc]
+        doc, salt = (np.repeat(np.array([docs[i][at] for i in by_doc], kind), lengths) for at, kind in ((0, np.int64), (1, np.uint32)))
+        code, part = np.concatenate([hashes[i] for i in by_doc]), np.concatenate([routes[i] for i in by_doc])
+        order = np.argsort(code, kind="stable")
+        node = _starts(code[order])
+        least = np.repeat(doc[order[node]], np.diff(np.append(node, len(order))))
+        settled = order[doc[order] > least]
         part[settled] = -1 - part[settled]
-        kept = np.sort(order[first_of_doc])
-        yield _pack(part[kept], doc[kept], position[kept], code[kept])
+        kept = np.sort(order[_starts(code[order], doc[order], salt[order])])
+        yield _pack(part[kept], doc[kept], salt[kept], code[kept])
 
     for batch in slices(batches):
-        for doc, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
+        for doc, salt, text in zip(*(column.to_pylist() for column in batch.columns), strict=True):
             sums = sequences.sums((text or "").encode().split())
             count = len(sums) - window
             if count > 0:
-                docs.append(doc)
+                docs.append((doc, salt))
                 hashes.append(sequences.runs(sums, window, count))
                 routes.append(_route(sequences, sums, window, common, parts))
                 held += count
@@ -157,34 +167,36 @@ def _packed_suffixes(batches, window: int, parts: int, common: dict[int, np.ndar
 def _later_suffixes(table: pa.Table, parts: int) -> pa.Table:
     """Of one group, the suffixes below each deep node that belong to other than its smallest document,
     packed for the part that gathers their document."""
-    doc, position, sizes = _unpack(table)
+    doc, salt, code, sizes = _unpack(table)
     settled = np.repeat(table.column("part").to_numpy() < 0, sizes)
-    code = np.concatenate([np.zeros(0, np.uint64), *(from_planes(h, np.uint64, _HASH_BYTES) for h in table.column("hashes").to_pylist() if h)])
     suffix = np.flatnonzero(~settled)
-    order = np.argsort(code)
-    if len(order):
-        node = np.flatnonzero(np.append(True, code[order][1:] != code[order][:-1]))
-        least = np.minimum.reduceat(doc[suffix[order]], node)
-        settled[suffix[order]] = doc[suffix[order]] > np.repeat(least, np.diff(np.append(node, len(order))))
-    doc, position = doc[settled], position[settled]
-    order = np.argsort(doc, kind="stable")
-    part = (doc.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(33)) % np.uint64(parts)
-    return pa.Table.from_batches([_pack(part[order].astype(np.int32), doc[order], position[order])])
+    suffix = suffix[np.argsort(code[suffix])]
+    if len(suffix):
+        node = _starts(code[suffix])
+        least = np.minimum.reduceat(doc[suffix], node)
+        settled[suffix] = doc[suffix] > np.repeat(least, np.diff(np.append(node, len(suffix))))
+    doc, salt, code = doc[settled], salt[settled], code[settled]
+    order = np.lexsort((salt, doc))
+    part = ((doc.view(np.uint64) + salt) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(33)) % np.uint64(parts)
+    return pa.Table.from_batches([_pack(part[order].astype(np.int32), doc[order], salt[order], code[order])])
 
 
 def _by_document(table: pa.Table) -> pa.Table:
-    """One row per document with all its positions."""
-    doc, position, _ = _unpack(table)
-    order = np.argsort(doc, kind="stable")
-    change = np.flatnonzero(np.append(True, doc[order][1:] != doc[order][:-1]))
-    offsets = pa.array(np.append(change, len(doc)), pa.int32())
-    return pa.table({"doc": doc[order][change], "repeats": pa.ListArray.from_arrays(offsets, pa.array(position[order].astype(np.int32)))})
+    """One row per document and salt with all its repeated windows."""
+    doc, salt, code, _ = _unpack(table)
+    order = np.lexsort((code, salt, doc))
+    order = order[_starts(doc[order], salt[order], code[order])]
+    change = _starts(doc[order], salt[order])
+    offsets = pa.array(np.append(change, len(order)), pa.int32())
+    return pa.table({"doc": doc[order][change], "salt": salt[order][change].astype(np.int64),
+                     "repeats": pa.ListArray.from_arrays(offsets, pa.array(code[order].view(np.int64)))})
 
 
 def repeated_windows(docs: DataFrame, window: int = 50, group_suffixes: int = 2_000_000) -> DataFrame:
-    """``doc`` and ``repeats``: for each document with windows that an earlier one has, where such windows start.
+    """``doc``, ``salt`` and ``repeats``: for each document with windows that an earlier one has, those windows' hashes.
 
-    A window that occurs several times in a document is listed at least once.
+    Takes ``doc``, ``salt`` and ``text``. Whether a window is a repeat depends on the document's id only, so
+    texts that share an id and a salt may share a list; the salt just keeps the lists short.
     """
     ship_package(docs.sparkSession)
     parts, common = plan_groups(docs, window, group_suffixes)
@@ -194,14 +206,14 @@ def repeated_windows(docs: DataFrame, window: int = 50, group_suffixes: int = 2_
 
     group = F.when(F.col("part") < 0, -1 - F.col("part")).otherwise(F.col("part"))
     late = arrow_map(docs, run, _PACKED).groupBy(group.alias("group")).applyInArrow(lambda table: _later_suffixes(table, parts), _PACKED)
-    return late.groupBy("part").applyInArrow(_by_document, "doc long, repeats array<int>")
+    return late.groupBy("part").applyInArrow(_by_document, "doc long, salt long, repeats array<long>")
 
 
 def covered(sequences: WordSequences, words: list[bytes], repeats: list[int], window: int) -> np.ndarray:
-    """Which words lie in a window equal to one of those that start at ``repeats``."""
+    """Which words lie in a window whose hash is among ``repeats``, which have the bytes that travel."""
     sums = sequences.sums(words)
-    hashes = sequences.runs(sums, window)
-    starts = np.flatnonzero(np.isin(hashes, hashes[np.array(repeats)]))
+    dropped = np.uint64(64 - 8 * _HASH_BYTES)
+    starts = np.flatnonzero(np.isin(sequences.runs(sums, window) >> dropped, np.array(repeats, np.int64).view(np.uint64) >> dropped))
     edges = np.zeros(len(words) + 1, np.int64)
     np.add.at(edges, starts, 1)
     np.add.at(edges, starts + window, -1)
@@ -217,10 +229,13 @@ def remove_repeats(docs: DataFrame, window: int = 50, group_suffixes: int = 2_00
     """
     others = others or []
     known = F.coalesce(F.col(key).cast("long"), F.lit(_LAST))
-    repeats = repeated_windows(docs.select(known.alias("doc"), F.col(text).alias("text")), window, group_suffixes)
+    # Many rows may lack an id, so their texts are told apart by more bits.
+    salt = F.xxhash64(text).bitwiseAND(F.when(F.col(key).isNull(), F.lit(2**32 - 1)).otherwise(F.lit(2**16 - 1).cast("long")))
+    repeats = repeated_windows(docs.select(known.alias("doc"), salt.alias("salt"), F.col(text).alias("text")), window, group_suffixes)
     columns = docs.select(key, F.col(text).alias("text"), *others)
-    repeats = repeats.select(F.col("doc").alias("__doc"), F.col("repeats").alias("__repeats"))
-    rows = columns.withColumn("__key", known).join(repeats, F.col("__key") == F.col("__doc"), "left").drop("__key", "__doc")
+    repeats = repeats.select(F.col("doc").alias("__key"), F.col("salt").alias("__salt"), F.col("repeats").alias("__repeats"))
+    rows = docs.select(key, F.col(text).alias("text"), *others, known.alias("__key"), salt.alias("__salt"))
+    rows = rows.join(repeats, ["__key", "__salt"], "left").select(*columns.columns, "__repeats")
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in columns.schema)
     names = [*columns.columns, "n_words", "n_removed", "kept_sha256"]
 
@@ -230,11 +245,11 @@ def remove_repeats(docs: DataFrame, window: int = 50, group_suffixes: int = 2_00
             texts, counts, removed, checksums = [], [], [], []
             for content, repeats in zip(batch.column(1).to_pylist(), batch.column(batch.num_columns - 1).to_pylist(), strict=True):
                 words = kept = (content or "").encode().split()
-                if repeats:
-                    gone = covered(sequences, words, repeats, window)
+                gone = covered(sequences, words, repeats, window) if repeats and len(words) >= window else np.zeros(0, bool)
+                if gone.any():
                     kept = [word for word, out in zip(words, gone.tolist(), strict=True) if not out]
                 joined = b" ".join(kept)
-                texts.append(joined.decode() if repeats else content)
+                texts.append(joined.decode() if len(kept) < len(words) else content)
                 counts.append(len(words))
                 removed.append(len(words) - len(kept))
                 checksums.append(hashlib.sha256(joined).hexdigest())

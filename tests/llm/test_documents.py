@@ -118,6 +118,16 @@ def test_repeated_passages_equal_brute_force(spark, small, odd_docs, no_docs):
     assert substring_dedup.remove_repeats(no_docs).count() == 0
 
 
+def test_texts_that_share_an_id_keep_their_own_words(spark):
+    # Made up: a passage repeated late in one text, beside shorter and longer texts under the same id.
+    passage, clean = (" ".join(f"{letter}{i}" for i in range(200)) for letter in "pc")
+    for shared in (None, 7):
+        texts = [(1, passage), (shared, f"{clean} {passage}"), (shared, "x " * 30), (shared, clean + " end"), (shared, clean)]
+        rows = substring_dedup.remove_repeats(spark.createDataFrame(texts, "doc_id long, text string")).collect()
+        assert sorted((r["text"], r["n_removed"]) for r in rows) == sorted(
+            [(passage, 0), (clean, 200), ("x " * 30, 0), (clean + " end", 0), (clean, 0)])
+
+
 def test_common_prefixes_are_lengthened_consistently():
     sequences = substring_dedup.WordSequences()
     one, two = (sequences.sums([*words.encode().split(), *b"a b c d e f g h i j k l".split()]) for words in ("x y z", "q"))
