@@ -168,12 +168,18 @@ def identify(docs: DataFrame, trees: ContextTrees | None, key: str = "doc_id", t
 
 
 def keep_identified(docs: DataFrame, trees: ContextTrees | None, text: str = "text") -> DataFrame:
-    """The documents, with all their columns, whose text has a language; rejects those that are ``und``."""
+    """The documents, with all their columns, whose text has a language: rejects those that are null or hold no letter.
+
+    Without trees no language can be named, but the same documents are kept.
+    """
     answers = _Guesser(docs.sparkSession.sparkContext.broadcast(trees))
-    at = docs.columns.index(text)
+    at, untrained = docs.columns.index(text), trees is None
+
+    def has_language(content: str | None) -> bool:
+        return bool(content and _LETTER.search(content)) if untrained else answers(content)[1] > 0
 
     def run(batches):
         for batch in slices(batches):
-            yield batch.filter(pa.array([answers(content)[0] != UNDETERMINED for content in batch.column(at).to_pylist()], pa.bool_()))
+            yield batch.filter(pa.array([has_language(content) for content in batch.column(at).to_pylist()], pa.bool_()))
 
     return arrow_map(docs, run, ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema))

@@ -8,7 +8,9 @@ from collections import Counter
 
 import numpy as np
 import xxhash
+from pyspark.sql import functions as F
 
+import corpus_pipeline
 from quarry.llm import jobs, language_id, lm_score, simhash, substring_dedup
 from quarry.llm.components import components
 
@@ -29,6 +31,13 @@ def test_held_out_languages_are_recognised(spark, small, odd_docs, no_docs):
     assert language_id.keep_identified(odd_docs, trees).columns == odd_docs.columns
 
 
+def test_texts_with_letters_are_kept_without_any_label(odd_docs):
+    unlabelled = odd_docs.withColumn("lang", F.lit(None).cast("string"))
+    kept = corpus_pipeline.keep_known_languages(None, unlabelled, "").collect()
+    expected = [r["text"] for r in odd_docs.collect() if r["text"] and any(c.isalpha() for c in r["text"])]
+    assert sorted(r["text"] for r in kept) == sorted(expected)
+
+
 def test_code_lengths_are_those_of_a_probability():
     trees = language_id.build_trees([("en", int(g), n) for g, n in Counter(language_id._grams("the cat and the hat sat there").tolist()).items()], 1)
     size = int(trees.symbols[-1]) + 1
