@@ -6,8 +6,10 @@ the turn once more with a probe as its text shows where the text begins and ends
 template whose output for a prefix is no prefix of the next output rewrites history, which is
 reported, because no span can then be trusted.
 
-Conversations are rendered in parts of at most ``part_turns`` turn numbers, so a very long one is
-spread over tasks and the repeated rendering stays linear in its length.
+Each conversation is rendered as one. The instruction template writes a turn alike whatever came
+before it, so its output is made in parts of at most ``part_turns`` turn numbers: a very long
+conversation is spread over tasks, and its parts joined are what the template gives for all turns.
+Any other template sees the whole conversation at once, in time that grows with the square of its turns.
 
 Null roles and texts count as empty. Turns with one number are ordered by role, then text, and
 repeated rows are repeated turns. Rows without a conversation id form one conversation. An empty
@@ -46,8 +48,13 @@ def unescape(text: str) -> str:
 
 
 def instruction_template(turns: list[Turn]) -> str:
-    """Users between ``[INST]`` marks, assistants up to ``</s>``, other roles named."""
-    out = ["<s>"]
+    """A start mark, then users between ``[INST]`` marks, assistants up to ``</s>``, other roles named."""
+    return "<s>" + further_turns(turns)
+
+
+def further_turns(turns: list[Turn]) -> str:
+    """What :func:`instruction_template` adds for turns that follow others."""
+    out = []
     for role, text in turns:
         if role == "user":
             out.append(f"[INST] {escape(text)}[/INST]")
@@ -93,11 +100,16 @@ def locate(render: Template, turns: list[Turn]) -> tuple[str, list[tuple[int, in
 def format_conversations(conversations: DataFrame, template: Template = instruction_template,
                          trained_role: str = "assistant", part_turns: int = 64) -> DataFrame:
     """``conv_id``, ``part``, ``formatted``, ``loss_spans`` (start and end of each trained text in
-    characters) and ``rewrites_history`` (then there are no spans). Parts are in order of turns."""
-    part = F.floor(F.col("turn") / part_turns).cast("long")
+    characters of the part) and ``rewrites_history`` (then there are no spans). Parts are in order of turns."""
+    part = F.floor(F.col("turn") / part_turns).cast("long") if template is instruction_template else F.lit(0).cast("long")
     turns = conversations.select("conv_id", part.alias("part"), F.coalesce("role", F.lit("")).alias("role"),
-                                 F.coalesce("text", F.lit("")).alias("text"), "turn")
-    turns = turns.repartition("conv_id", "part").sortWithinPartitions("conv_id", "part", "turn", "role", "text")
+                                 F.coalesce("text", F.lit("")).alias("text"), F.lit(False).alias("opens"), F.col("turn").cast("long").alias("turn"))
+    # A row without a turn marks the part that opens its conversation; a null part comes before all others.
+    first = turns.groupBy("conv_id").agg(F.min(F.struct("part")).alias("first"))
+    marks = first.select("conv_id", "first.part", F.lit("").alias("role"), F.lit("").alias("text"), F.lit(True).alias("opens"),
+                         F.lit(None).cast("long").alias("turn"))
+    turns = turns.union(marks).repartition("conv_id", "part")
+    turns = turns.sortWithinPartitions("conv_id", "part", F.desc("opens"), "turn", "role", "text")
     spans = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
 
     def run(batches):
@@ -114,23 +126,24 @@ def format_conversations(conversations: DataFrame, template: Template = instruct
 
 def _grouped(batches, keys: int, template: Template, trained_role: str, at_once: int = 1000) -> Iterator[list[tuple]]:
     """Formatted parts from rows that are sorted by part."""
-    out, current, turns = [], None, []
+    out, current, turns, first = [], None, [], False
 
     def formatted():
-        text, spans = locate(template, turns)
+        text, spans = locate(template if first else further_turns, turns)
         trained = [{"start": a, "end": b} for (role, _), (a, b) in zip(turns, spans or [], strict=False) if role == trained_role]
         return *current, text, trained, spans is None
 
     for batch in batches:
-        for *key, role, text, _ in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+        for *key, role, text, opens, _ in zip(*(c.to_pylist() for c in batch.columns), strict=True):
             if key != current:
                 if turns:
                     out.append(formatted())
-                current, turns = key, []
+                current, turns, first = key, [], opens
                 if len(out) >= at_once:
                     yield out
                     out = []
-            turns.append((role, text))
+            if not opens:
+                turns.append((role, text))
     if turns:
         out.append(formatted())
     if out:

@@ -117,3 +117,23 @@ def test_formatted_conversations_read_back(spark):
         loss = "".join(x for _, r, x in turns if r == "assistant")
         assert (found[conv]["loss_chars"], found[conv]["loss_sha256"]) == (len(loss), hashlib.sha256(loss.encode()).hexdigest())
     assert chat_format.digest(chat_format.format_conversations(talks.limit(0))).count() == 0
+
+
+def test_long_conversations_are_rendered_as_one(spark):
+    # Made-up turns: a long conversation, one across a border of turn numbers and one with an unnumbered turn.
+    rows = [(1, i, ["user", "assistant"][i % 2], f"text {i}") for i in range(200)]
+    rows += [(2, 63, "user", "a"), (2, 64, "assistant", "b"), (3, None, "user", "c"), (3, 70, "assistant", "d")]
+    talks = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")
+    parts = chat_format.format_conversations(talks).collect()
+    for conv in (1, 2, 3):
+        own = sorted((r for r in parts if r["conv_id"] == conv), key=lambda r: -1 if r["part"] is None else r["part"])
+        turns = [(role, text) for c, _, role, text in rows if c == conv]
+        assert "".join(r["formatted"] for r in own) == chat_format.instruction_template(turns)
+        loss = [r["formatted"][s["start"]:s["end"]] for r in own for s in r["loss_spans"]]
+        assert loss == [text for role, text in turns if role == "assistant"]
+
+    def forgets(turns):
+        return "".join(f"<{role}>{text}" for role, text in turns[-100:])
+
+    found = {r["conv_id"]: r["rewrites_history"] for r in chat_format.format_conversations(talks, forgets).collect()}
+    assert found == {1: True, 2: False, 3: False}
