@@ -1,11 +1,10 @@
-"""Removal of long passages that an earlier document already has, by prefix-partitioned suffix trees.
+"""Removal of long passages that an earlier document already has, by hashes of word windows.
 
-Every word of every text starts a suffix. A repeat of at least ``window`` words is an internal node at
-that depth of the suffix tree of all texts, so trees are built down to it and no further. No machine
-holds the whole tree: suffixes are dealt into groups by a prefix of their words. Common prefixes are
-lengthened until their suffixes spread over several groups, so every group fits in memory. In a
-group the suffixes are sorted, which lays out its subtree; each deep node keeps its smallest document
-and reports the others. Suffixes travel packed, as hashes of their first ``window`` words.
+Every run of ``window`` words is hashed; no suffix tree is built, as only equality at that one depth
+matters. Windows are dealt into groups by a prefix of their words, and common prefixes are lengthened
+until their windows spread over several groups. In a group the hashes are sorted, which brings equal
+windows together; the smallest document keeps each and the others are reported. Words aren't compared
+again, so two windows with one hash count as equal.
 
 A word is a maximal run without ASCII white space. It is removed if a window over it also starts in a
 document with a smaller id. Windows are judged on the input. A null text has no words. Documents
@@ -165,7 +164,7 @@ def _packed_suffixes(batches, window: int, parts: int, common: dict[int, np.ndar
 
 
 def _later_suffixes(table: pa.Table, parts: int) -> pa.Table:
-    """Of one group, the suffixes below each deep node that belong to other than its smallest document,
+    """Of one group, the windows that belong to other than the smallest document that has them,
     packed for the part that gathers their document."""
     doc, salt, code, sizes = _unpack(table)
     settled = np.repeat(table.column("part").to_numpy() < 0, sizes)
