@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from quarry.llm import (byte_bpe, exact_top_k, language_id, lm_score, packing, posting_lists, simhash, substring_dedup)
+from quarry.llm import (best_fit, byte_bpe, exact_top_k, language_id, lm_score, packing, posting_lists, simhash, substring_dedup)
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -70,3 +70,9 @@ def without_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of each document after passages of 50 words or more that an earlier one has."""
     docs = _table(spark, folder, "documents")
     return substring_dedup.remove_repeats(docs, window=50).select("doc_id", "n_words", "n_removed", "kept_sha256")
+
+
+def whole_documents_packed(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
+    """Where every document lies in as few sequences of 1,024 tokens as could be found, cut only if longer."""
+    pieces = best_fit.pack_whole(_table(spark, folder, "documents"), tokenizer_file("byte_bpe_50k.json", tokenizers))
+    return pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset")

@@ -33,7 +33,7 @@ _MARKS = ".,!?;:"
 _PLAIN = re.compile("[A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u00ff]+")
 
 
-def _byte_letters() -> dict[int, int]:
+def byte_letters() -> dict[int, int]:
     """The byte-level alphabet: visible bytes stand for themselves, others for characters from 256 on."""
     hidden = [b for b in range(256) if not (33 <= b <= 126 or 161 <= b <= 172 or b >= 174)]
     return {b: 256 + i for i, b in enumerate(hidden)}
@@ -53,7 +53,7 @@ class WordTokenizer:
 
         self._tokenizer = Tokenizer.from_str(tokenizer_file.decode())
         self._merge = self._tokenizer.model.tokenize
-        self._letters = _byte_letters()
+        self._letters = byte_letters()
         self._words = BoundedCache(self._word, cached_words)
 
     def _word(self, word: str) -> bytes:
