@@ -28,9 +28,9 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, functions as F
 
 from quarry.llm.byte_bpe import SPLIT_PATTERN
-from quarry.llm.common import arrow_map, slices
+from quarry.llm.common import arrow_map, slices, stored
 from quarry.llm.packing import byte_letters
-from quarry.session import shared_dir, ship_package
+from quarry.session import ship_package
 
 
 def best_fit(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -171,12 +171,6 @@ def _dealt_anew(places: DataFrame, groups: int, capacity: int) -> DataFrame:
     return dealt.groupBy("group").applyInArrow(pack, "row long, length long, sequence_id long, offset long")
 
 
-def _stored(frame: DataFrame) -> DataFrame:
-    out = shared_dir(frame.sparkSession, "best-fit")
-    frame.write.option("compression", "zstd").parquet(out)
-    return frame.sparkSession.read.parquet(out)
-
-
 def pack_whole(docs: DataFrame, tokenizer_path: str, capacity: int = 1024, end_id: int = 2, block_tokens: int = 4_000_000,
                group_tokens: int = 200_000_000, spare: float = 1 / 5000, key: str = "doc_id", text: str = "text") -> DataFrame:
     """One row per piece: ``key``, ``piece``, ``start``, ``length``, ``sequence_id``, ``offset`` and ``ids``
@@ -186,24 +180,24 @@ def pack_whole(docs: DataFrame, tokenizer_path: str, capacity: int = 1024, end_i
     many tokens' lengths are packed together when documents are exchanged. Documents are exchanged while
     more than a share of ``spare`` of the sequences lies above the bound.
     """
-    stored = _stored(_tokenised(docs, tokenizer_path, capacity, end_id, block_tokens, key, text))
-    counts, local = _counts(stored, capacity)
+    first = stored(_tokenised(docs, tokenizer_path, capacity, end_id, block_tokens, key, text))
+    counts, local = _counts(first, capacity)
     sequences = local
     bound = fewest_sequences(counts)
     columns = [key, "piece", "start", "length", "sequence_id", "offset", "ids"]
-    packed = stored.select(columns)
+    packed = first.select(columns)
     for full_too in (0.25, 1.0):
         if sequences - bound <= spare * sequences:
             break
         filler = F.pmod(F.xxhash64("sequence_id"), F.lit(1000)) < 1000 * full_too
         dealt = (F.col("length") < capacity) & ((F.col("used") < capacity) | filler)
-        pool = stored.where(dealt)
+        pool = first.where(dealt)
         lengths, before = _counts(pool, capacity)
         groups = max(1, math.ceil(int(lengths @ np.arange(capacity + 1)) / group_tokens))
-        new = _stored(_dealt_anew(pool, groups, capacity))
+        new = stored(_dealt_anew(pool, groups, capacity))
         total = local - before + _counts(new, capacity)[1]
         if total < sequences:
             sequences = total
             moved = pool.drop("length", "sequence_id", "offset").join(new, "row")
-            packed = stored.where(~dealt).select(columns).union(moved.select(columns))
+            packed = first.where(~dealt).select(columns).union(moved.select(columns))
     return packed

@@ -9,7 +9,7 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 
-from quarry.session import ship_package
+from quarry.session import shared_dir, ship_package
 
 #: An odd multiplier, so it has an inverse modulo 2**64.
 _BASE = 0x9E3779B97F4A7C15
@@ -22,6 +22,13 @@ def arrow_map(frame: DataFrame, function: Callable, schema: str) -> DataFrame:
     return frame.mapInArrow(function, schema)
 
 
+def stored(frame: DataFrame) -> DataFrame:
+    """The rows written to the shared folder and read back, so they are computed once and outlive any executor."""
+    out = shared_dir(frame.sparkSession, "training-data")
+    frame.write.option("compression", "zstd").parquet(out)
+    return frame.sparkSession.read.parquet(out)
+
+
 def slices(batches: Iterable[pa.RecordBatch], rows: int = 512) -> Iterator[pa.RecordBatch]:
     """The batches cut into small ones, so that few rows are Python objects at a time."""
     for batch in batches:

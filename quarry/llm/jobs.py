@@ -6,7 +6,8 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from quarry.llm import (best_fit, byte_bpe, exact_top_k, language_id, lm_score, packing, posting_lists, simhash, substring_dedup)
+from quarry.llm import (best_fit, byte_bpe, collocations, exact_top_k, language_id, lm_score, packing, posting_lists,
+                        simhash, substring_dedup)
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -76,3 +77,8 @@ def whole_documents_packed(spark: SparkSession, folder: str, tokenizers: str | N
     """Where every document lies in as few sequences of 1,024 tokens as could be found, cut only if longer."""
     pieces = best_fit.pack_whole(_table(spark, folder, "documents"), tokenizer_file("byte_bpe_50k.json", tokenizers))
     return pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset")
+
+
+def fixed_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2,000 strongest phrases of two and three words in each language."""
+    return collocations.mine(_table(spark, folder, "documents"))
