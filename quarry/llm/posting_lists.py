@@ -60,12 +60,19 @@ class CentroidGraph:
         np.fill_diagonal(distances, -1)
         return cls(centroids, np.argsort(distances, axis=1)[:, 1:links + 1])
 
-    def search(self, vectors: np.ndarray, ratio: float, slack: float = 0.1, entries: int = 8) -> np.ndarray:
+    def search(self, vectors: np.ndarray, ratio: float, rows: int = 64) -> np.ndarray:
         """Distances to the centroids at most 1 + ``ratio`` times as far as the nearest; infinite for others.
 
-        The search walks from a few entry points to neighbours of whatever lies within the ratio, and a
-        ``slack`` beyond it, of the nearest centroid found so far.
+        ``rows`` vectors are searched at a time, which bounds the memory.
         """
+        found = np.empty((len(vectors), len(self.centroids)))
+        for i in range(0, len(vectors), rows):
+            found[i:i + rows] = self._walk(vectors[i:i + rows], ratio)
+        return found
+
+    def _walk(self, vectors: np.ndarray, ratio: float, slack: float = 0.1, entries: int = 8) -> np.ndarray:
+        """Goes from a few entry points to neighbours of whatever lies within the ratio, and a ``slack``
+        beyond it, of the nearest centroid found so far."""
         size, width = len(self.centroids), 1 + ratio + slack
         found = np.full((len(vectors), size), np.inf)
         start = np.unique(np.linspace(0, size - 1, min(entries, size)).astype(int))
@@ -87,10 +94,12 @@ def _nearest_lists(found: np.ndarray, copies: int) -> tuple[np.ndarray, np.ndarr
 
 
 def calibrate(graph: CentroidGraph, sample: np.ndarray, boundary: float, copies: int, k: int, recall: float,
-              queries: int = 200) -> float:
+              queries: int = 200, rows: int = 512) -> float:
     """The smallest ratio whose lists hold ``recall`` of the k nearest neighbours of some sampled vectors."""
     held = np.zeros((len(sample), len(graph.centroids)), bool)
-    held[_nearest_lists(graph.search(sample, boundary), copies)] = True
+    for i in range(0, len(sample), rows):
+        row, at = _nearest_lists(graph.search(sample[i:i + rows], boundary), copies)
+        held[i + row, at] = True
     asked = sample[:queries]
     distances = squared_distances(asked, sample)
     distances[np.arange(len(asked)), np.arange(len(asked))] = np.inf

@@ -1,6 +1,7 @@
 """Vector searches and URL verdicts against brute force."""
 
 import math
+import tracemalloc
 
 import numpy as np
 import pytest
@@ -50,6 +51,17 @@ def test_nearest_vectors_reach_the_recall(vectors, spark, small):
     assert posting_lists.search(vectors.limit(0), vectors.limit(0), 10).count() == 0
 
 
+def test_setting_the_ratio_takes_little_memory():
+    rng = np.random.default_rng(3)
+    sample = rng.normal(size=(10_000, 64))
+    graph = posting_lists.CentroidGraph.build(sample[:1000] + 0.01)
+    tracemalloc.start()
+    ratio = posting_lists.calibrate(graph, sample, boundary=0.04, copies=2, k=10, recall=0.96)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert ratio > 0 and peak < 100e6
+
+
 def test_urls_follow_the_longest_rule_and_the_model(spark):
     # Made-up labelled URLs and rules.
     labelled = spark.createDataFrame([("http://cheap-pills.example/buy", 1), ("http://pills.example/cheap", 1), (None, 1),
