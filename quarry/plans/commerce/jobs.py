@@ -15,6 +15,7 @@ from quarry.plans.commerce import accounts as A
 from quarry.plans.commerce import enrichment as E
 from quarry.plans.commerce import gold as G
 from quarry.plans.commerce.bronze import bronze_report, commerce_input_paths, read_commerce, store_bronze
+from quarry.plans.commerce.refresh import SalesRefresh
 from quarry.plans.commerce.silver import Silver, build_silver, normalize_orders
 from quarry.session import shared_dir
 
@@ -222,3 +223,9 @@ def customer_validation_export(spark, base_dir):
     require_inputs(spark, {"shop_customers": path})
     checked = validate_customers(Commerce(spark, base_dir).raw["shop_customers"])
     return export_validation(checked, os.path.join(shared_dir(spark, "customer_validation"), "export"))
+
+
+def incremental_sales_refresh(spark, base_dir):
+    """Loads the landed orders month by month into stored orders and daily sales; one row per load."""
+    raw = read_commerce(spark, commerce_input_paths(base_dir))
+    return SalesRefresh(spark, shared_dir(spark, "sales-refresh"), raw).run()

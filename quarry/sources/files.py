@@ -121,6 +121,11 @@ def _file_status(spark: SparkSession, path: str):
     return system.getFileStatus(where) if system.exists(where) else None
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder is there, on any file system."""
+    return _file_status(spark, path) is not None
+
+
 def files_version(df: DataFrame) -> str:
     """A checksum of the files behind a table: their paths, sizes and modification times."""
     found = [(path, _file_status(df.sparkSession, path)) for path in sorted(df.inputFiles())]
