@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from quarry.operators.relational import ROW_ID, latest_per_key
 from quarry.plans.commerce import gold as G
 from quarry.plans.commerce import silver as S
-from quarry.session import cut_lineage
+from quarry.session import stored
 from quarry.sources.parted import PartedStore
 
 TABLES = {
@@ -36,12 +36,12 @@ class SalesRefresh:
         self._spark, self._out = spark, out.rstrip("/")
         self.store = PartedStore(spark, f"{self._out}/sales", "order_date", TABLES)
         self._landed = raw["shop_orders"].withColumn("_month", F.date_format("ingested_at", "yyyy-MM"))
-        self._customers = cut_lineage(S.clean_customers(raw["shop_customers"]).clean.select("customer_id"))
+        self._customers = stored(S.clean_customers(raw["shop_customers"]).clean.select("customer_id"))
         products = S.clean_products(raw["shop_products"], raw["inventory_snapshot"]).clean
         lines = S.validate_order_items(raw["order_lines"], products)[0].select(*S.ITEM_COLUMNS, ROW_ID)
         lines = latest_per_key(lines, ["order_item_id", "order_id"], [F.col(ROW_ID)])
         orders_of = lines.groupBy("order_item_id").agg((F.count("*") > 1).alias("contested"))
-        self._lines = cut_lineage(lines.join(orders_of, "order_item_id"))
+        self._lines = stored(lines.join(orders_of, "order_item_id"))
         self._contested = self._lines.where("contested")
         self._any_contested = not self._contested.isEmpty()
 
@@ -87,7 +87,7 @@ class SalesRefresh:
                              F.to_json(F.struct(*_STORED)).alias("stored_record"))
         action = (F.when(F.col("stored").isNull(), "inserted")
                   .when(F.struct("order_ts", "ingested_at") > F.col("stored"), "updated").otherwise("superseded"))
-        merged = cut_lineage(checked.clean.join(before, "order_id", "left").withColumn("action", action))
+        merged = stored(checked.clean.join(before, "order_id", "left").withColumn("action", action))
 
         load = self.store.new_load()
         older = merged.where("action != 'inserted'").select(
@@ -111,12 +111,12 @@ class SalesRefresh:
             if self._any_contested:
                 shared = self._contested.join(new, "order_id", "left_semi").select("order_item_id")
                 losing = self._contested.join(shared, "order_item_id", "left_semi").select("order_id")
-                again = cut_lineage(held.join(losing, "order_id", "left_semi").join(new, "order_id", "left_anti").select(*S.ORDER_BASE_COLUMNS))
+                again = stored(held.join(losing, "order_id", "left_semi").join(new, "order_id", "left_anti").select(*S.ORDER_BASE_COLUMNS))
                 days |= {row[0] for row in again.select("order_date").distinct().collect()}
                 new = new.unionByName(again)
             known = held.select("order_id").union(new.select("order_id"))
             kept = self.store.read("orders", list(days)).join(new, "order_id", "left_anti")
             totalled = S.order_totals(new, self._items_of(new, known)).select(*_STORED)
-            stored = self.store.write(load, "orders", kept.select(*_STORED).unionByName(totalled))
-            self.store.write(load, "daily_sales", G.daily_totals(stored))
+            written = self.store.write(load, "orders", kept.select(*_STORED).unionByName(totalled))
+            self.store.write(load, "daily_sales", G.daily_totals(written))
         self.store.publish(load, sorted(days), note)

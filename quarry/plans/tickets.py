@@ -8,6 +8,7 @@ created, body>>), updated_at, resolution, blocked_reason``.
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
@@ -144,51 +145,63 @@ def fingerprint(df: DataFrame, cols: list[str] | None = None) -> Column:
     return F.sha2(F.to_json(F.struct(*[F.col(c) for c in cols])), 256)
 
 
+def content_sums(fingerprinted: DataFrame, fp: str = "fingerprint") -> tuple[int, int, int]:
+    """Two sums of the rows' hashes and the row count; those of joined tables add up."""
+    row = fingerprinted.agg(
+        F.sum(F.conv(F.substring(fp, 1, 15), 16, 10).cast("decimal(38,0)")).alias("s"),
+        F.sum(F.conv(F.substring(fp, 16, 15), 16, 10).cast("decimal(38,0)")).alias("t"),
+        F.count(F.lit(1)).alias("n")).first()
+    return int(row["s"] or 0), int(row["t"] or 0), row["n"]
+
+
+def version_of(sums: tuple[int, int, int]) -> str:
+    return hashlib.sha256(":".join(map(str, sums)).encode()).hexdigest()
+
+
 def table_version(fingerprinted: DataFrame, fp: str = "fingerprint") -> str:
     """Order-free version hash: a sum of per-row 64-bit hashes plus the row count.
 
     Addition is commutative, so the value ignores row order and partitioning
     and sees repeats; it changes whenever a row is added, removed or changed.
     """
-    row = fingerprinted.agg(
-        F.sum(F.conv(F.substring(fp, 1, 15), 16, 10).cast("decimal(38,0)")).alias("s"),
-        F.sum(F.conv(F.substring(fp, 16, 15), 16, 10).cast("decimal(38,0)")).alias("t"),
-        F.count(F.lit(1)).alias("n")).first()
-    import hashlib
-
-    return hashlib.sha256(f"{row['s']}:{row['t']}:{row['n']}".encode()).hexdigest()
+    return version_of(content_sums(fingerprinted, fp))
 
 
 CONTENT_COLUMNS = ["ticket_key", "project_key", "summary", "description", "status", "priority", "assignee",
                    "labels", "components", "acceptance_criteria", "comments", "resolution", "blocked_reason"]
 
 
-def sync_tickets(current: DataFrame, incoming: DataFrame, updated_since=None) -> tuple[DataFrame, DataFrame]:
-    """Upsert a normalised batch into the snapshot by content fingerprint.
+def judge_batch(stored: DataFrame, incoming: DataFrame, updated_since=None) -> tuple[DataFrame, DataFrame]:
+    """Compare a normalised batch with the ``fingerprint`` stored for each ``ticket_key``.
 
-    Returns (actions, new snapshot).  Within the batch the newest
-    ``updated_at`` per key wins.  Empty keys are skipped; nothing is deleted;
-    updated tickets are replaced whole.
+    Returns the action for each incoming record (created, updated, unchanged, or skipped for an empty key)
+    and the created and updated tickets with their fingerprint. Within the batch the newest ``updated_at``
+    per key wins.
     """
     batch = incoming
     if updated_since is not None:
         batch = batch.filter(F.col("updated_at") >= F.lit(updated_since))
-    batch = batch.withColumn("_fp", fingerprint(batch, CONTENT_COLUMNS))
+    batch = batch.withColumn("fingerprint", fingerprint(batch, CONTENT_COLUMNS))
     skipped = batch.filter(F.col("ticket_key").isNull() | (F.col("ticket_key") == ""))
     keyed = batch.filter(F.col("ticket_key").isNotNull() & (F.col("ticket_key") != ""))
-    cols = keyed.columns
-    newest = (keyed.groupBy("ticket_key").agg(F.max_by(F.struct(*[c for c in cols if c != "ticket_key"]),
-                                                        F.struct("updated_at", "_fp")).alias("_b"))
-              .select("ticket_key", *[F.col(f"_b.{c}").alias(c) for c in cols if c != "ticket_key"]))
-    cur = current.withColumn("_cfp", fingerprint(current, CONTENT_COLUMNS)).select("ticket_key", "_cfp")
-    judged = newest.join(cur, "ticket_key", "left")
-    action = (F.when(F.col("_cfp").isNull(), "created").when(F.col("_cfp") != F.col("_fp"), "updated")
-              .otherwise("unchanged"))
-    judged = judged.withColumn("action", action)
-    actions = (keyed.select("ticket_key", "_fp").join(judged.select("ticket_key", "action"), "ticket_key")
-               .select("ticket_key", "action")
+    others = [c for c in keyed.columns if c != "ticket_key"]
+    newest = (keyed.groupBy("ticket_key").agg(F.max_by(F.struct(*others), F.struct("updated_at", "fingerprint")).alias("_b"))
+              .select("ticket_key", *[F.col(f"_b.{c}").alias(c) for c in others]))
+    judged = newest.join(stored.select("ticket_key", F.col("fingerprint").alias("_stored")), "ticket_key", "left")
+    judged = judged.withColumn("action", F.when(F.col("_stored").isNull(), "created")
+                               .when(F.col("_stored") != F.col("fingerprint"), "updated").otherwise("unchanged"))
+    actions = (keyed.select("ticket_key").join(judged.select("ticket_key", "action"), "ticket_key")
                .unionByName(skipped.select("ticket_key", F.lit("skipped").alias("action"))))
-    changed = judged.filter(F.col("action").isin("created", "updated")).drop("_cfp", "action", "_fp")
+    return actions, judged.filter("action != 'unchanged'").drop("_stored", "action")
+
+
+def sync_tickets(current: DataFrame, incoming: DataFrame, updated_since=None) -> tuple[DataFrame, DataFrame]:
+    """Upsert a normalised batch into the snapshot by content fingerprint.
+
+    Returns (actions, new snapshot), see :func:`judge_batch`. Nothing is deleted; updated tickets are replaced whole.
+    """
+    known = current.select("ticket_key", fingerprint(current, CONTENT_COLUMNS).alias("fingerprint"))
+    actions, changed = judge_batch(known, incoming, updated_since)
     snapshot = (current.join(changed.select("ticket_key"), "ticket_key", "left_anti")
                 .unionByName(changed.select(*current.columns)))
     return actions, snapshot

@@ -82,6 +82,13 @@ def cut_lineage(df):
     return df.checkpoint(eager=True)
 
 
+def stored(df, name: str = "stored"):
+    """Write a DataFrame to the shared folder once and read it back, with only the columns each use needs."""
+    out = shared_dir(df.sparkSession, name)
+    df.write.parquet(out)
+    return df.sparkSession.read.parquet(out)
+
+
 _SHIPPED: set[str] = set()
 
 
