@@ -225,7 +225,7 @@ def claims_denial_risk_job(spark, base_dir, seed: int = 42):
           .select("claim_id", "provider_id", F.col("total_billed_amount").alias("amount"), "claim_status")
           .withColumn("is_high_value", (F.col("amount") > 2000).cast("int"))
           .withColumn("log_amount", F.log1p(F.col("amount").cast("double")))
-          .withColumn("is_denied", (F.col("claim_status") == "DENIED").cast("int"))
+          .withColumn("is_denied", F.coalesce(F.col("claim_status") == "DENIED", F.lit(False)).cast("int"))
           .withColumn("label", F.col("is_denied").cast("double")))
     df = CL.hash_split(df, "claim_id", 0.3, seed)
     asm = VectorAssembler(inputCols=["amount_d", "is_high_value", "provider_d"], outputCol="features")
@@ -242,6 +242,7 @@ def claims_denial_risk_job(spark, base_dir, seed: int = 42):
                                   .agg(F.avg(((F.col("risk_score") > 0.5).cast("int") == F.col("is_denied"))
                                              .cast("double"))).first()[0]))
     report.write.mode("overwrite").parquet(os.path.join(out_dir, "report"))
+    scored.orderBy(F.desc("risk_score"), "claim_id").limit(5).write.parquet(os.path.join(out_dir, "highest_risk"))
     ranked = global_row_number(scored, [F.col("risk_score").desc(), F.col("claim_id")], "risk_rank")
     return ranked.select("claim_id", "amount", "is_high_value", "log_amount", "is_denied", "risk_score", F.col("risk_rank").cast("int"))
 

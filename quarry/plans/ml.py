@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import (DecisionTreeClassifier, GBTClassifier, LinearSVC, LogisticRegression,
                                        MultilayerPerceptronClassifier, NaiveBayes, OneVsRest,
                                        RandomForestClassifier)
@@ -76,12 +76,29 @@ def boosted(train: DataFrame, seed: int = 42):
     return GBTClassifier(maxIter=40, maxDepth=4, seed=seed, featuresCol="features", labelCol="label").fit(train)
 
 
-def mlp(train: DataFrame, n_inputs: int, hidden=(6, 6), seed: int = 42):
-    """Two hidden layers; inputs standardised on the training rows (sigmoid layers, L-BFGS)."""
-    scaler = StandardScaler(inputCol="features", outputCol="_scaled", withMean=True, withStd=True)
-    net = MultilayerPerceptronClassifier(featuresCol="_scaled", labelCol="label",
-                                         layers=[n_inputs, *hidden, 2], seed=seed, maxIter=300)
-    return Pipeline(stages=[scaler, net]).fit(train)
+def mlp(train: DataFrame, n_inputs: int, hidden=(6, 6), seed: int = 42, key: str = "vec_id", step: int = 5, patience: int = 4):
+    """Two hidden layers; inputs standardised on the training rows (sigmoid layers, L-BFGS).
+
+    Trained a few iterations at a time on four fifths of the rows. It stops when the other fifth has seen
+    no clear gain, more than one standard error of its accuracy, for ``patience`` turns; the last model with
+    a clear gain is returned.
+    """
+    scaler = StandardScaler(inputCol="features", outputCol="_scaled", withMean=True, withStd=True).fit(train)
+    scaled = scaler.transform(train).withColumn("_held", F.pmod(F.xxhash64(key, F.lit(seed)), F.lit(5)) == 0).cache()
+    held, rest = scaled.where("_held"), scaled.where("not _held")
+    best, reached, since, weights = None, -1.0, 0, None
+    while since < patience:
+        net = MultilayerPerceptronClassifier(featuresCol="_scaled", labelCol="label", layers=[n_inputs, *hidden, 2], seed=seed, maxIter=step)
+        model = (net.setInitialWeights(weights) if weights is not None else net).fit(rest)
+        weights = model.weights
+        seen, right = model.transform(held).agg(F.count("*"), F.avg((F.col("prediction") == F.col("label")).cast("double"))).first()
+        right = right or 0.0
+        if best is None or right > reached + (reached * (1 - reached) / max(seen, 1)) ** 0.5:
+            best, reached, since = model, right, 0
+        else:
+            since += 1
+    scaled.unpersist()
+    return PipelineModel(stages=[scaler, best])
 
 
 # ---------------------------------------------------------------- random Fourier features

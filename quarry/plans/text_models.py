@@ -75,7 +75,7 @@ def text_classifier_job(spark: SparkSession, base_dir: str, vocab_size: int = 15
     cv = CountVectorizerModel.from_vocabulary(vocab, inputCol="terms", outputCol="features")
     data = cv.transform(data).withColumn("label", F.col("quality").cast("double"))
     test = F.col("doc_id") % test_every == 0
-    model = NaiveBayes(modelType="gaussian").fit(data.filter(~test))
+    model = NaiveBayes(modelType="gaussian").fit(data.filter(~test & F.col("label").isNotNull()))
     pred = model.transform(data.filter(test)).select("doc_id", "quality", F.col("prediction").cast("int"))
     out = shared_dir(spark, "text_classifier")
     pred.write.mode("overwrite").parquet(os.path.join(out, "predictions"))

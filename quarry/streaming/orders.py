@@ -8,10 +8,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
 
 from quarry.functions import columns as C
-from quarry.operators.relational import dedupe_latest, with_row_id
 from quarry.plans.commerce.silver import normalize_orders
 from quarry.session import ship_package
-from quarry.streaming.events import _latest_version
+from quarry.streaming.events import KeyedSnapshot
 
 
 # ---------------------------------------------------------------- idempotent ingest
@@ -80,6 +79,8 @@ def first_per_key(df: DataFrame, key: F.Column, event_time: str) -> DataFrame:
 
 TARGET_COLUMNS = ["order_id", "customer_id", "order_ts", "order_status", "channel", "city", "is_late_arriving",
                   "ingested_at"]
+TARGET = ("order_id string, customer_id string, order_ts timestamp, order_status string, channel string, city string, "
+          "is_late_arriving boolean, ingested_at timestamp")
 
 
 def order_upsert_stream(stream: DataFrame, customers: DataFrame, target_dir: str, quarantine_dir: str,
@@ -88,11 +89,12 @@ def order_upsert_stream(stream: DataFrame, customers: DataFrame, target_dir: str
 
     A row replaces the stored one when its ``order_ts`` is newer, or equal
     with a later ``ingested_at``; otherwise it is superseded.  Each batch
-    writes a new target version and its own quarantine and metrics folders
-    named by batch id, so a replayed batch overwrites rather than repeats.
+    writes the buckets of the target that it touches, and its own quarantine and metrics
+    folders named by batch id, so a replayed batch overwrites rather than repeats.
     """
     spark = stream.sparkSession
     known = customers.select("customer_id").distinct()
+    target = KeyedSnapshot(spark, target_dir, TARGET)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         df = normalize_orders(batch, late_days)
@@ -101,16 +103,14 @@ def order_upsert_stream(stream: DataFrame, customers: DataFrame, target_dir: str
         matched = valid.join(known, "customer_id", "left_semi")
         orphans = valid.join(known, "customer_id", "left_anti").withColumn("quarantine_reason",
                                                                            F.lit("missing_customer_fk"))
-        prev = _latest_version(spark, target_dir, below=batch_id)
-        incoming = matched.select(*TARGET_COLUMNS)
-        both = incoming if prev is None else prev.select(*TARGET_COLUMNS).unionByName(incoming)
-        winners, losers = dedupe_latest(with_row_id(both), ["order_id"], [F.col("order_ts"), F.col("ingested_at")])
-        winners.drop("_row_id").write.mode("overwrite").parquet(f"{target_dir.rstrip('/')}/v={batch_id:012d}")
-        rejects = (invalid.select("order_id", "quarantine_reason")
-                   .unionByName(orphans.select("order_id", "quarantine_reason"))
-                   .unionByName(losers.select("order_id", F.lit("duplicate_order_id").alias("quarantine_reason")))
-                   .withColumn("quarantined_at", F.current_timestamp()))
-        rejects.write.mode("overwrite").parquet(f"{quarantine_dir.rstrip('/')}/batch={batch_id:012d}")
+        folder = f"{quarantine_dir.rstrip('/')}/batch={batch_id:012d}"
+
+        def reject(rows: DataFrame, mode: str) -> None:
+            rows.select("order_id", "quarantine_reason", F.current_timestamp().alias("quarantined_at")).write.mode(mode).parquet(folder)
+
+        reject(invalid.select("order_id", "quarantine_reason").union(orphans.select("order_id", "quarantine_reason")), "overwrite")
+        target.merge(matched.select(*TARGET_COLUMNS), batch_id, ["order_id"], [F.col("order_ts"), F.col("ingested_at")],
+                     lambda older: reject(older.withColumn("quarantine_reason", F.lit("duplicate_order_id")), "append"))
         (df.agg(F.count(F.lit(1)).alias("rows"), F.count_if(F.col("is_late_arriving")).alias("late_rows"))
          .withColumn("batch_id", F.lit(batch_id))
          .write.mode("overwrite").parquet(f"{metrics_dir.rstrip('/')}/batch={batch_id:012d}"))
@@ -121,8 +121,7 @@ def order_upsert_stream(stream: DataFrame, customers: DataFrame, target_dir: str
 
 
 def read_target(spark: SparkSession, target_dir: str) -> DataFrame:
-    df = _latest_version(spark, target_dir)
-    return df.select(*TARGET_COLUMNS) if df is not None else None
+    return KeyedSnapshot(spark, target_dir, TARGET).read()
 
 
 def order_key(col: str = "order_id") -> F.Column:

@@ -1,0 +1,67 @@
+"""Streams against their batch answers, for any split into micro-batches."""
+
+import datetime as dt
+import itertools
+import random
+
+import pytest
+from pyspark.sql import functions as F
+
+from quarry.plans.trading import LIFECYCLE
+from quarry.session import shared_dir
+from quarry.streaming import events as SE
+
+STATUS = "event_id long, user_id long, ts timestamp, status string"
+
+
+def _rows(df):
+    return sorted(map(tuple, df.collect()), key=repr)
+
+
+def _stream(spark, rows, schema, cuts):
+    """The rows as files in order, read one per micro-batch."""
+    folder = shared_dir(spark, "test-landing")
+    for start, end in itertools.pairwise([0, *cuts, len(rows)]):
+        spark.createDataFrame(rows[start:end], schema).coalesce(1).write.mode("append").parquet(folder)
+    return spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(folder)
+
+
+@pytest.mark.parametrize("cuts", [[], [7, 20, 21], [40]])
+def test_unread_counts_equal_the_batch(spark, cuts):
+    rng = random.Random(3)
+    turns = sorted((turn, rng.randrange(4), rng.choice("abc")) for turn in list(range(30)) * 2)
+    turns += [(None, 1, "late"), (None, 9, "only")]
+    schema = "turn long, conv_id long, role string"
+    work = shared_dir(spark, "test-unread")
+    kept = SE.unread_counts_stream(_stream(spark, turns, schema, cuts), f"{work}/counts", f"{work}/checkpoint")
+    batch = SE.unread_counts(spark.createDataFrame(turns, schema))
+    assert _rows(kept.read().select("conv_id", "role", "unread", "latest_turn")) == _rows(batch)
+    assert batch.where("unread > 1").count()
+
+
+def _day(day):
+    return dt.datetime(2024, 1, 1) + dt.timedelta(days=day)
+
+
+def test_idle_orders_expire_and_start_anew(spark):
+    log = [(1, 1, _day(0), "NEW"), (2, 2, _day(0), "NEW"), (3, 1, _day(1), "VALIDATED"), (4, 2, _day(20), "VALIDATED"),
+           (5, 3, _day(21), "NEW"), (6, 2, _day(22), "NEW"), (7, None, _day(22), "NEW"), (8, 4, None, "NEW")]
+    work = shared_dir(spark, "test-lifecycle")
+    SE.lifecycle_stream(_stream(spark, log, STATUS, [3, 5]), LIFECYCLE, f"{work}/out", f"{work}/checkpoint", idle="10 days")
+    changes = spark.read.parquet(f"{work}/out")
+    # Order 2 comes back before its state is dropped; its next event still finds the status gone.
+    assert _rows(changes.where("event_id is null").select("user_id", "from_status")) == [(1, "VALIDATED")]
+    legal = {r["event_id"]: r["legal"] for r in changes.where("event_id is not null").collect()}
+    assert legal == {1: True, 2: True, 3: True, 4: False, 5: True, 6: True, 7: None, 8: None}
+    batch = SE.lifecycle_changes(spark.createDataFrame(log, STATUS), LIFECYCLE, "10 days")
+    assert {r["event_id"]: r["legal"] for r in batch.collect()} == legal
+
+
+def test_snapshots_keep_the_files_of_untouched_buckets(spark):
+    kept = SE.KeyedSnapshot(spark, shared_dir(spark, "test-snapshot"), "k long, t long", buckets=8)
+    kept.merge(spark.createDataFrame([(i, 1) for i in range(50)], "k long, t long"), 0, ["k"], [F.col("t")])
+    before = set(kept.read().inputFiles())
+    for _ in range(2):
+        kept.merge(spark.createDataFrame([(3, 2), (3, 0), (99, 5)], "k long, t long"), 1, ["k"], [F.col("t")])
+    assert _rows(kept.read()) == sorted([(i, 2 if i == 3 else 1) for i in range(50)] + [(99, 5)], key=repr)
+    assert 6 <= len(before & set(kept.read().inputFiles())) < len(before)
