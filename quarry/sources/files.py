@@ -41,17 +41,6 @@ def read_csv(spark: SparkSession, path: str, schema: StructType, header: bool =
             .csv(path))
 
 
-def read_delimited(spark: SparkSession, path: str, sep: str = ",", header: bool = True,
-                   quote: str | None = '"') -> DataFrame:
-    """Delimited text with an inferred schema (also unquoted TSV and headerless CSV)."""
-    reader = spark.read.option("header", header).option("sep", sep).option("inferSchema", True)
-    if quote is None:
-        reader = reader.option("quote", "\u0000")
-    else:
-        reader = reader.option("quote", quote)
-    return reader.csv(path)
-
-
 def read_json(spark: SparkSession, path: str, schema: StructType, multiline: bool = False) -> DataFrame:
     """JSON lines (or one array per file with ``multiline``) with corrupt-record capture."""
     return (spark.read.schema(_with_corrupt(schema)).option("multiLine", multiline)
