@@ -1,9 +1,7 @@
 """Distributed statistics: exact quantiles, summaries, histograms, z-scores, cumulative sums.
 
-Exact quantiles avoid Spark's ``percentile`` aggregate, whose single buffer
-holds every distinct value of a group; instead the values are range-sorted
-across the cluster, numbered with per-partition offsets, and only the one or
-two order statistics each quantile needs are brought back.
+Exact quantiles need neither a sort of the column nor Spark's ``percentile`` aggregate, whose single
+buffer holds every distinct value of a group: a sketch tells between which values each one lies.
 """
 
 from __future__ import annotations
@@ -11,32 +9,55 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
-from quarry.operators.ranking import global_row_number
 from quarry.session import cut_lineage, ship_package
 
 
-def exact_quantiles(df: DataFrame, col: str, probs: Sequence[float]) -> list[float | None]:
-    """Quantiles with linear interpolation at position ``p * (n - 1)`` of the sorted non-NULL values."""
-    values = df.select(F.col(col).cast("double").alias("_v")).filter(F.col("_v").isNotNull())
+def exact_quantiles(df: DataFrame, col: str, probs: Sequence[float], error: float = 0.001, most: int = 100_000) -> list[float | None]:
+    """Interpolated quantiles, exact at any size without sorting the column.
+
+    An approximate quantile sketch brackets each value that is needed. One pass counts what lies below, on
+    and inside the brackets, so a value that fills most of the column is recognised by its count. Only
+    what is strictly inside a bracket, a few thousandths of the rows, is looked at again, until at most
+    ``most`` values are left to be sorted. NULL and NaN are ignored; a column without values gives None.
+    """
+    values = df.select(F.col(col).cast("double").alias("v")).where("v is not null and not isnan(v)")
     n = values.count()
-    if n == 0:
-        return [None for _ in probs]
-    wanted = set()
-    plan = []
-    for p in probs:
-        pos = p * (n - 1)
-        lo, hi = math.floor(pos), math.ceil(pos)
-        plan.append((lo, hi, pos - lo))
-        wanted.update([lo + 1, hi + 1])
-    # A random second key spreads a heavily repeated value over several range
-    # partitions; positions of equal values are interchangeable.
-    numbered = global_row_number(values.withColumn("_spread", F.rand(17)), [F.col("_v"), F.col("_spread")], "_rn")
-    got = {r["_rn"]: r["_v"] for r in numbered.filter(F.col("_rn").isin(sorted(wanted))).collect()}
-    return [got[lo + 1] + (got[hi + 1] - got[lo + 1]) * frac for lo, hi, frac in plan]
+    if not n:
+        return [None] * len(probs)
+    places = [p * (n - 1) for p in probs]
+    at = _values_at(values, n, sorted({f(place) for place in places for f in (math.floor, math.ceil)}), error, most)
+    return [at[math.floor(p)] + (p - math.floor(p)) * (at[math.ceil(p)] - at[math.floor(p)]) for p in places]
+
+
+def _values_at(values: DataFrame, n: int, ranks: list[int], error: float, most: int) -> dict[int, float]:
+    """The values with the given places (from 0) in ascending order."""
+    if n <= most:
+        ordered = np.sort(values.toPandas()["v"].to_numpy())
+        return {rank: float(ordered[rank]) for rank in ranks}
+    shares = [min(1.0, max(0.0, (rank + side) / n + 2 * side * error)) for rank in ranks for side in (-1, 1)]
+    bounds = values.approxQuantile("v", shares, error)
+    brackets = sorted(set(zip(bounds[::2], bounds[1::2], strict=True)))
+    v = F.col("v")
+    counts = values.agg(*[F.count_if(cond) for low, high in brackets for cond in (v < low, v == low, (v > low) & (v < high))]).first()
+    found, inside = {}, {}
+    for rank, bracket in zip(ranks, zip(bounds[::2], bounds[1::2], strict=True), strict=True):
+        i = 3 * brackets.index(bracket)
+        within = rank - counts[i] - counts[i + 1]
+        if within < 0:
+            found[rank] = bracket[0]
+        elif within >= counts[i + 2]:
+            found[rank] = bracket[1]
+        else:
+            inside.setdefault(bracket, []).append((rank, within, counts[i + 2]))
+    for (low, high), wanted in inside.items():
+        deeper = _values_at(values.where((v > low) & (v < high)), wanted[0][2], [within for _, within, _ in wanted], error, most)
+        found |= {rank: deeper[within] for rank, within, _ in wanted}
+    return found
 
 
 def exact_median(df: DataFrame, col: str) -> float | None:

@@ -1,61 +1,55 @@
-"""Basket mining over clean order items with Spark's parallel FP-growth."""
+"""Product pairs that are often bought together, from clean order items.
+
+Two passes: the first counts single products, and only those frequent enough go into the second, which
+counts the pairs of each order. Larger sets are never built.
+"""
 
 from __future__ import annotations
 
-from pyspark.ml.fpm import FPGrowth
-from pyspark.sql import DataFrame
+import math
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def baskets(items: DataFrame) -> DataFrame:
-    """One basket per order: its distinct, non-NULL product ids."""
-    return (items.filter(F.col("product_id").isNotNull()).groupBy("order_id")
-            .agg(F.collect_set("product_id").alias("items")))
+def _counted_pairs(items: DataFrame, min_support: float) -> DataFrame:
+    """Frequent pairs ``item_a`` < ``item_b`` with ``support``, and that of each product in ``sa`` and ``sb``."""
+    bought = items.filter(F.col("product_id").isNotNull()).select("order_id", "product_id").distinct()
+    orders = bought.select("order_id").distinct().count()
+    least = math.ceil(min_support * orders)
+    single = bought.groupBy("product_id").count().where(F.col("count") >= least).select("product_id", (F.col("count") / orders).alias("s"))
+    baskets = (bought.join(single.select("product_id"), "product_id").groupBy("order_id")
+               .agg(F.array_sort(F.collect_list("product_id")).alias("items")).where(F.size("items") > 1))
+    first = baskets.select("items", F.posexplode("items").alias("at", "item_a"))
+    pairs = first.select("item_a", F.explode(F.slice("items", F.col("at") + 2, F.size("items"))).alias("item_b"))
+    frequent = pairs.groupBy("item_a", "item_b").count().where(F.col("count") >= least)
+    return (frequent.select("item_a", "item_b", (F.col("count") / orders).alias("support"))
+            .join(single.select(F.col("product_id").alias("item_a"), F.col("s").alias("sa")), "item_a")
+            .join(single.select(F.col("product_id").alias("item_b"), F.col("s").alias("sb")), "item_b"))
 
 
-def _mine(items: DataFrame, min_support: float, min_confidence: float):
-    b = baskets(items)
-    model = FPGrowth(itemsCol="items", minSupport=min_support, minConfidence=min_confidence).fit(b)
-    return b, model
+def _first(rows: DataFrame, order: list, top: int, rank: str) -> DataFrame:
+    return rows.orderBy(*order).limit(top).withColumn(rank, F.row_number().over(Window.orderBy(*order)).cast("int"))
 
 
 def association_rules(items: DataFrame, min_support: float = 0.003, min_confidence: float = 0.2,
                       min_lift: float = 3.0, top: int = 10) -> DataFrame:
     """Single-item rules X -> Y (both directions) passing all thresholds; the ``top`` by lift."""
-    _, model = _mine(items, min_support, min_confidence)
-    rules = (model.associationRules
-             .filter((F.size("antecedent") == 1) & (F.size("consequent") == 1) & (F.col("lift") >= min_lift))
-             .select(F.col("antecedent")[0].alias("antecedent"), F.col("consequent")[0].alias("consequent"),
-                     "support", "confidence", "lift"))
+    pairs = _counted_pairs(items, min_support)
+    both = pairs.select(F.col("item_a").alias("antecedent"), F.col("item_b").alias("consequent"), "support", "sa", "sb").union(
+        pairs.select("item_b", "item_a", "support", "sb", "sa"))
+    rules = both.withColumn("confidence", F.col("support") / F.col("sa")).withColumn("lift", F.col("support") / (F.col("sa") * F.col("sb")))
+    rules = rules.where((F.col("confidence") >= min_confidence) & (F.col("lift") >= min_lift))
     order = [F.col("lift").desc(), F.col("support").desc(), F.col("antecedent"), F.col("consequent")]
-    head = rules.orderBy(*order).limit(top)
-    from pyspark.sql import Window
-
-    return head.withColumn("rule_rank", F.row_number().over(Window.orderBy(*order)).cast("int")).select(
-        "rule_rank", "antecedent", "consequent", "support", "confidence", "lift")
+    return _first(rules, order, top, "rule_rank").select("rule_rank", "antecedent", "consequent", "support", "confidence", "lift")
 
 
 def frequent_pairs(items: DataFrame, min_support: float = 0.003, min_confidence: float = 0.2,
                    min_lift: float = 3.0, top: int = 10) -> DataFrame:
     """Unordered pairs with support and lift over the thresholds and one direction confident enough."""
-    b, model = _mine(items, min_support, min_confidence)
-    n = b.count()
-    sets = model.freqItemsets
-    singles = sets.filter(F.size("items") == 1).select(F.col("items")[0].alias("item"),
-                                                       (F.col("freq") / n).alias("s"))
-    pairs = (sets.filter(F.size("items") == 2)
-             .select(F.array_min("items").alias("item_a"), F.array_max("items").alias("item_b"),
-                     (F.col("freq") / n).alias("support")))
-    sa = singles.select(F.col("item").alias("item_a"), F.col("s").alias("sa"))
-    sb = singles.select(F.col("item").alias("item_b"), F.col("s").alias("sb"))
-    scored = (pairs.join(sa, "item_a").join(sb, "item_b")
-              .withColumn("lift", F.col("support") / (F.col("sa") * F.col("sb")))
-              .withColumn("conf", F.greatest(F.col("support") / F.col("sa"), F.col("support") / F.col("sb"))))
-    ok = scored.filter((F.col("support") >= min_support) & (F.col("lift") >= min_lift)
-                       & (F.col("conf") >= min_confidence))
+    pairs = _counted_pairs(items, min_support)
+    lift = F.col("support") / (F.col("sa") * F.col("sb"))
+    confidence = F.col("support") / F.least("sa", "sb")
     order = [F.col("support").desc(), F.col("item_a"), F.col("item_b")]
-    from pyspark.sql import Window
-
-    head = ok.orderBy(*order).limit(top)
-    return head.withColumn("pair_rank", F.row_number().over(Window.orderBy(*order)).cast("int")).select(
+    return _first(pairs.where((lift >= min_lift) & (confidence >= min_confidence)), order, top, "pair_rank").select(
         "pair_rank", "item_a", "item_b", "support")

@@ -124,3 +124,15 @@ def test_asof_join_matches_brute_force(spark):
     for rid, k, t in left:
         cands = [(qt, qid) for qid, kk, qt, _ in right if kk == k and qt <= t]
         assert got[rid] == (max(cands)[1] if cands else None)
+
+
+def test_quantiles_of_repeated_values_narrow_down_to_few_rows(spark):
+    rng = np.random.default_rng(4)
+    # Made up: most rows hold one of two values, with some in between and beyond.
+    x = np.concatenate([np.full(9000, 1.0), np.full(8000, 2.0), 1 + rng.random(2500), rng.normal(size=500) * 50, [0.0]])
+    rng.shuffle(x)
+    df = spark.createDataFrame([(float(v),) for v in x] + [(None,), (float("nan"),)], "x double").repartition(3)
+    probs = [0, 0.01, 0.25, 0.46, 0.5, 0.55, 0.6, 0.9, 0.99, 1]
+    for error, most in ((0.01, 100), (0.02, 5), (0.001, 100_000)):
+        assert np.allclose(exact_quantiles(df, "x", probs, error, most), np.quantile(x, probs), rtol=0, atol=1e-12)
+    assert exact_quantiles(df.where("x > 1e9 and not isnan(x)"), "x", [0.5]) == [None]
