@@ -11,10 +11,12 @@ import math
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from quarry.session import stored
+
 
 def _counted_pairs(items: DataFrame, min_support: float) -> DataFrame:
     """Frequent pairs ``item_a`` < ``item_b`` with ``support``, and that of each product in ``sa`` and ``sb``."""
-    bought = items.filter(F.col("product_id").isNotNull()).select("order_id", "product_id").distinct()
+    bought = stored(items.filter(F.col("product_id").isNotNull()).select("order_id", "product_id").distinct(), "baskets")
     orders = bought.select("order_id").distinct().count()
     least = math.ceil(min_support * orders)
     single = bought.groupBy("product_id").count().where(F.col("count") >= least).select("product_id", (F.col("count") / orders).alias("s"))
