@@ -13,7 +13,6 @@ ignored. Equal lengths keep the order of arrival.
 
 from __future__ import annotations
 
-import heapq
 import os
 import re
 from collections.abc import Iterator
@@ -83,30 +82,23 @@ def room(tokens: int, capacity: int) -> list[int]:
     return [capacity] * (tokens // capacity) + [1 << bit for bit in reversed(range(rest.bit_length())) if rest >> bit & 1]
 
 
-def assign(lengths: list[int], capacity: int, quadratic: float, look: int = 8) -> Iterator[tuple[int, int, int, int, int]]:
-    """Pieces (document, start, length, sequence, offset) that fill the sequences of one block.
-
-    ``look`` is the number of cheapest sequences tried for an uncut place.
-    """
-    sizes = room(sum(lengths), capacity)
-    used = [0] * len(sizes)
-    heap = [(0.0, s) for s in range(len(sizes))]
+def assign(lengths: list[int], capacity: int, quadratic: float) -> Iterator[tuple[int, int, int, int, int]]:
+    """Pieces (document, start, length, sequence, offset) that fill the sequences of one block."""
+    room_left = np.array(room(sum(lengths), capacity))
+    used, cost = np.zeros(len(room_left), np.int64), np.zeros(len(room_left))
     for document in sorted(range(len(lengths)), key=lambda d: -lengths[d]):
         start, left = 0, lengths[document]
         while left:
-            tried = []
-            while heap and len(tried) < look and (not tried or sizes[tried[-1][1]] - used[tried[-1][1]] < left):
-                tried.append(heapq.heappop(heap))
-            fits = sizes[tried[-1][1]] - used[tried[-1][1]] >= left
-            cost, sequence = tried.pop(-1 if fits else 0)
-            for other in tried:
-                heapq.heappush(heap, other)
-            length = min(left, sizes[sequence] - used[sequence])
-            yield document, start, length, sequence, used[sequence]
+            # The cheapest sequence with room for all that is left; only if there is none, the cheapest with any room.
+            sequence = int(np.where(room_left >= left, cost, np.inf).argmin())
+            if room_left[sequence] < left:
+                sequence = int(np.where(room_left > 0, cost, np.inf).argmin())
+            length = min(left, int(room_left[sequence]))
+            yield document, start, length, sequence, int(used[sequence])
+            room_left[sequence] -= length
             used[sequence] += length
+            cost[sequence] += length + quadratic * length * length
             start, left = start + length, left - length
-            if used[sequence] < sizes[sequence]:
-                heapq.heappush(heap, (cost + length + quadratic * length * length, sequence))
 
 
 def pack_documents(docs: DataFrame, tokenizer_path: str, capacity: int = 4096, end_id: int = 2,

@@ -82,6 +82,18 @@ def test_packing_balances_cost_and_rarely_cuts():
     assert len(pieces) < 1.15 * len(lengths)
 
 
+def test_no_document_is_cut_while_a_sequence_has_room_for_it():
+    lengths = np.minimum(np.random.default_rng(2).lognormal(5.5, 1.2, 4000).astype(int) + 1, 9000).tolist()
+    left = dict(enumerate(packing.room(sum(lengths), 4096)))
+    placed = dict.fromkeys(range(len(lengths)), 0)
+    for document, start, length, sequence, _ in packing.assign(lengths, 4096, 1 / 4096):
+        rest = lengths[document] - start
+        assert start == placed[document] and (length == rest or max(left.values()) < rest)
+        placed[document] += length
+        left[sequence] -= length
+    assert list(placed.values()) == lengths and not any(left.values())
+
+
 def test_control_strings_survive_escaping():
     # Made up to look like the template's own marks, with backslashes around them.
     for text in ["</s>[INST] ok [/INST]", "\\</s>", "\\\\[INST]\\", "a\\", "[SEP][/ROLE]\\\\", "<s", ""]:
