@@ -6,7 +6,8 @@ with their multiplicity: a pair of numbered words by the pair's hash, any other
 words, so that each such word's group has all its pairs and hence its count. A pair of two rare words goes
 to both groups: the second word's scores it if it backs off, otherwise the first word's. Each document's
 part of the sum goes back to its own group, where it is added up.
-A pair that the texts hold at least ``least_count`` times scores its count over that of its first word;
+A pair that the texts hold at least ``least_count`` times scores its count over that of its first word
+(for the word that opens a text, over the number of texts);
 any other backs off to a fixed part of its second word's share of all words.
 
 A null text, or one without words, has no score. Rows that share an id are scored as one document; a
@@ -26,30 +27,35 @@ from quarry.llm.common import BoundedCache, WordSequences, arrow_map, from_plane
 from quarry.session import ship_package
 
 _NO_ID = -(2**63)
+_START = 1
 #: Set in the code of a word without a number; the other bits are its hash.
 _RARE = np.uint64(1 << 63)
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
 def count_words(texts: DataFrame) -> DataFrame:
-    """``word`` (a hash) and ``n``, its number of occurrences in all texts."""
+    """``word`` (a hash) and ``n``, its number of occurrences in all texts; ``_START`` stands before each text's first word."""
 
     def run(batches):
         sequences = WordSequences()
         for batch in slices(batches, 4096):
             found = [sequences.runs(sequences.sums(t.encode().split()), 1) for t in batch.column(1).to_pylist() if t]
+            found = [words for words in found if len(words)]
             if found:
-                word, n = np.unique(np.concatenate(found), return_counts=True)
+                starts = np.full(len(found), _START, np.uint64)
+                word, n = np.unique(np.concatenate([starts, *found]), return_counts=True)
                 yield pa.RecordBatch.from_arrays([pa.array(word.view(np.int64)), pa.array(n)], ["word", "n"])
 
     return arrow_map(texts, run, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
-def vocabulary(texts: DataFrame, size: int) -> tuple[np.ndarray, np.ndarray, int]:
-    """Hashes and counts of the most frequent words, at most ``size``, and the number of all words."""
+def vocabulary(texts: DataFrame, size: int) -> tuple[np.ndarray, np.ndarray, int, int]:
+    """Hashes and counts of the most frequent words, at most ``size``, the number of all words and that of texts with words."""
     from quarry.session import cut_lineage
 
-    counts = cut_lineage(count_words(texts))
+    every = cut_lineage(count_words(texts))
+    started = every.where(F.col("word") == _START).first()
+    counts = every.where(F.col("word") != _START)
     kinds = sorted((tuple(row) for row in counts.groupBy("n").count().collect()), reverse=True)
     least, known = math.inf, 0
     for n, words in kinds:
@@ -58,7 +64,7 @@ def vocabulary(texts: DataFrame, size: int) -> tuple[np.ndarray, np.ndarray, int
             break
         least = n
     rows = counts.where(F.col("n") >= float(least)).toPandas()
-    return rows["word"].to_numpy(np.int64), rows["n"].to_numpy(np.int64), sum(n * words for n, words in kinds)
+    return rows["word"].to_numpy(np.int64), rows["n"].to_numpy(np.int64), sum(n * words for n, words in kinds), started["n"] if started else 0
 
 
 def score_documents(docs: DataFrame, vocabulary_size: int = 200_000, backoff: float = 0.4, least_count: int = 2,
@@ -70,10 +76,10 @@ def score_documents(docs: DataFrame, vocabulary_size: int = 200_000, backoff: fl
     spark = docs.sparkSession
     ship_package(spark)
     texts = docs.select(F.coalesce(F.col(key).cast("long"), F.lit(_NO_ID)).alias("doc"), F.col(text).alias("text"))
-    words, counts, total = vocabulary(texts, vocabulary_size)
+    words, counts, total, started = vocabulary(texts, vocabulary_size)
     start = len(words)
-    # The counts by number; the last is for the start of a text, which counts as often as all words.
-    share = spark.sparkContext.broadcast((words, np.append(counts, max(1, total))))
+    # The counts by number; the last is for the start of a text.
+    share = spark.sparkContext.broadcast((words, np.append(counts, max(1, started))))
     tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
     parts = max(tasks, math.ceil(total / group_pairs))
 

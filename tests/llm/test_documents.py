@@ -1,6 +1,7 @@
 """Language, near-duplicates, repeated passages and language-model scores against brute force."""
 
 import hashlib
+import itertools
 import math
 import random
 import re
@@ -146,18 +147,32 @@ def test_common_prefixes_are_lengthened_consistently():
 
 
 def _check_scores(frame, **settings):
-    words = {r["doc_id"]: (r["text"] or "").encode().split() for r in frame.collect()}
-    counts = Counter(w for own in words.values() for w in own)
-    total = sum(counts.values())
-    pairs = Counter((a, b) for own in words.values() for a, b in zip([None, *own], own, strict=False))
+    """Scores from a table of what follows each word, with a mark before every text."""
+    words = {r["doc_id"]: ["<start>", *(r["text"] or "").encode().split()] for r in frame.collect()}
+    followers, total = {}, Counter()
+    for own in words.values():
+        total.update(own[1:])
+        for before, word in itertools.pairwise(own):
+            followers.setdefault(before, Counter())[word] += 1
+    occurs = {**total, "<start>": sum(len(own) > 1 for own in words.values())}
+    everything = total.total()
     rows = lm_score.score_documents(frame, **settings).collect()
     assert len(rows) == len(words)
     for row in rows:
         own = words[row["doc_id"]]
-        expected = sum(math.log(pairs[a, b] / (total if a is None else counts[a]) if pairs[a, b] >= 2 else 0.4 * counts[b] / total)
-                       for a, b in zip([None, *own], own, strict=False))
-        assert row["n_words"] == len(own)
-        assert row["log_score"] is None if not own else math.isclose(row["log_score"], expected, rel_tol=1e-9)
+        expected = 0.0
+        for before, word in itertools.pairwise(own):
+            times = followers[before][word]
+            expected += math.log(times / occurs[before] if times > 1 else 0.4 * total[word] / everything)
+        assert row["n_words"] == len(own) - 1
+        assert row["log_score"] is None if len(own) == 1 else math.isclose(row["log_score"], expected, rel_tol=1e-9)
+
+
+def test_a_common_opening_scores_above_a_rare_one(spark):
+    # Made up: nine texts open with one word and one with another, which is as frequent elsewhere.
+    texts = [(i, f"the x{i} odd") for i in range(9)] + [(9, "odd x9 the")]
+    found = {r["doc_id"]: r["log_score"] for r in lm_score.score_documents(spark.createDataFrame(texts, "doc_id long, text string")).collect()}
+    assert found[0] > found[9]
 
 
 def test_language_model_scores_equal_brute_force(spark, small, odd_docs, no_docs):
