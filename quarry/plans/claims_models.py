@@ -172,6 +172,7 @@ class RiskJob:
             self.metrics = spark.read.parquet(os.path.join(self.out, "metrics"))
             return
         self.out = out_dir or shared_dir(spark, "claims_risk")
+        CL.class_shares(self.frame).write.mode("overwrite").parquet(os.path.join(self.out, "class_shares"))
         rows, models, best = compare_models(self.frame)
         self.best = best
         self.model_path = save_model(models[best], best, os.path.join(self.out, "model"))

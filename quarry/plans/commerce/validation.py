@@ -43,10 +43,11 @@ def validate_customers(raw: DataFrame) -> DataFrame:
 
 
 def export_validation(checked: DataFrame, out_dir: str) -> DataFrame:
-    """Write good and bad rows as header CSV; returns the checked rows read back."""
+    """Write good and bad rows as header CSV, and how many there are of each; returns the checked rows read back."""
     stored = os.path.join(out_dir, "checked")
     checked.write.mode("overwrite").parquet(stored)
     rows = checked.sparkSession.read.parquet(stored)
+    rows.agg(F.count_if("is_valid").alias("good_rows"), F.count_if(~F.col("is_valid")).alias("bad_rows")).write.parquet(os.path.join(out_dir, "counts"))
     write_csv(rows.filter(F.col("is_valid")).drop("errors"), os.path.join(out_dir, "good_csv"))
     write_csv(rows.filter(~F.col("is_valid")), os.path.join(out_dir, "bad_csv"))
     return rows
