@@ -236,14 +236,13 @@ def ticket_findings(tickets: DataFrame, as_of: dt.date, inactive_days: int = 14,
     prio = F.lower("priority")
     resolved = is_resolved(F.col("status"), F.col("resolution"))
     high = prio.isin(HIGH_PRIORITIES)
-    text_tokens = F.array_union(F.array_union(T.word_tokens("summary"), T.word_tokens("description")),
-                                F.flatten(F.transform("labels", lambda l: T.word_tokens(l))))
+    # Missing parts count as empty, so that a ticket without a description is judged by the rest.
+    named = F.concat_ws(" ", "summary", F.array_join("labels", " "))
+    text_tokens = T.word_tokens(F.concat_ws(" ", named, "description"))
     no_criteria = F.size("acceptance_criteria") == 0
     unclear = no_criteria | F.arrays_overlap(text_tokens, F.array(*[F.lit(w) for w in UNCLEAR_WORDS]))
-    summary_label_tokens = F.array_union(T.word_tokens("summary"),
-                                         F.flatten(F.transform("labels", lambda l: T.word_tokens(l))))
     blocked = status.isin(BLOCKED_STATUSES) | F.col("blocked_reason").isNotNull()
-    repeated = F.array_contains(summary_label_tokens, "repeated") | (status == "reopened")
+    repeated = F.array_contains(T.word_tokens(named), "repeated") | (status == "reopened")
     idle = F.datediff(F.lit(as_of), F.to_date("updated_at")) >= inactive_days
     rules = [
         ("blocked", blocked, "status blocked or escalated"),
