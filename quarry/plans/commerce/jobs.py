@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from quarry.functions import columns as C
 from quarry.operators.quality import flag_orphans, primary_key_violations, quality_metrics
 from quarry.plans.commerce import accounts as A
+from quarry.plans.commerce import demand as D
 from quarry.plans.commerce import enrichment as E
 from quarry.plans.commerce import gold as G
 from quarry.plans.commerce.bronze import bronze_report, commerce_input_paths, read_commerce, store_bronze
@@ -229,3 +230,17 @@ def incremental_sales_refresh(spark, base_dir):
     """Loads the landed orders month by month into stored orders and daily sales; one row per load."""
     raw = read_commerce(spark, commerce_input_paths(base_dir))
     return SalesRefresh(spark, shared_dir(spark, "sales-refresh"), raw).run()
+
+
+def replenishment_plan(spark, base_dir):
+    s = Commerce(spark, base_dir).silver
+    return D.replenishment_plan(s.products.clean, s.order_items.clean, s.orders.clean)
+
+
+def cohort_retention(spark, base_dir):
+    return D.cohort_retention(Commerce(spark, base_dir).silver.orders.clean)
+
+
+def product_conversion(spark, base_dir):
+    shop = Commerce(spark, base_dir)
+    return D.product_conversion(shop.clicks(), shop.silver.order_items.clean, shop.silver.orders.clean)
