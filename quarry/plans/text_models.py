@@ -3,17 +3,21 @@
 from __future__ import annotations
 
 import os
+import re
+from collections import Counter
+from collections.abc import Iterator
+from functools import lru_cache
 
-import pandas as pd
+import numpy as np
+import pyarrow as pa
 from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.feature import CountVectorizerModel, StopWordsRemover
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.functions import pandas_udf
-from pyspark.sql.types import StringType
+from pyspark.sql.types import LongType, StructField, StructType
 
 from quarry.functions.stemming import stem
-from quarry.session import shared_dir, ship_package
+from quarry.session import shared_dir, ship_package, stored
 from quarry.sources.files import read_table
 
 KEEP_WORDS = ["not"]
@@ -24,30 +28,47 @@ def stop_words() -> list[str]:
     return [w for w in StopWordsRemover.loadDefaultStopWords("english") if w not in KEEP_WORDS]
 
 
-@pandas_udf(StringType())
-def _stem(words: pd.Series) -> pd.Series:
-    return words.map(stem)
+def stem_counts(docs: DataFrame, text_col: str = "text", rows: int = 512) -> DataFrame:
+    """(doc_id, term, count) of the stems of each text's words: letters only, lower-cased, stop words removed.
 
+    Every word is stemmed once per task, and only the counts leave it.
+    """
+    ship_package(docs.sparkSession)
+    stops = set(stop_words())
+    frame = docs.select("doc_id", F.col(text_col).alias("term"))
+    schema = StructType([frame.schema[0], frame.schema[1], StructField("count", LongType())])
 
-def words(docs: DataFrame, text_col: str = "text") -> DataFrame:
-    """(doc_id, word): letters only, lower-cased, stop words removed."""
-    toks = F.split(F.lower(F.regexp_replace(text_col, r"[^a-zA-Z]", " ")), " ")
-    stops = F.array(*[F.lit(w) for w in stop_words()])
-    kept = F.filter(toks, lambda w: (w != "") & ~F.array_contains(stops, w))
-    return docs.select("doc_id", F.explode(kept).alias("word"))
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        stemmed = lru_cache(1 << 18)(stem)
+        for batch in batches:
+            for start in range(0, batch.num_rows, rows):
+                part = batch.slice(start, rows)
+                counted = []
+                for text in part.column(1).to_pylist():
+                    terms = Counter()
+                    for word, n in Counter(re.findall("[a-z]+", _lower(text or ""))).items():
+                        if word not in stops:
+                            terms[stemmed(word)] += n
+                    counted.append(terms)
+                of = pa.array(np.repeat(np.arange(len(counted)), [len(terms) for terms in counted]))
+                yield pa.RecordBatch.from_arrays([
+                    part.column(0).take(of), pa.array([term for terms in counted for term in terms], pa.string()),
+                    pa.array([n for terms in counted for n in terms.values()], pa.int64())], ["doc_id", "term", "count"])
 
+    return frame.mapInArrow(count, schema)
 
-def stems(doc_words: DataFrame) -> DataFrame:
-    """Stem each distinct word once and join the stems back."""
-    ship_package(doc_words.sparkSession)
-    table = doc_words.select("word").distinct().withColumn("term", _stem(F.col("word")))
-    return doc_words.join(table, "word").select("doc_id", "term")
+
+def _lower(text: str) -> str:
+    """A-Z in lower case, other letters as they are."""
+    return text.translate(_ASCII_LOWER)
+
+
+_ASCII_LOWER = {code: code + 32 for code in range(ord("A"), ord("Z") + 1)}
 
 
 def bag_of_words(docs: DataFrame, vocab_size: int = 1500) -> tuple[DataFrame, list[str]]:
     """(doc_id, term, count) over the ``vocab_size`` most frequent stems, and the vocabulary."""
-    terms = stems(words(docs))
-    counts = terms.groupBy("doc_id", "term").agg(F.count(F.lit(1)).alias("count"))
+    counts = stored(stem_counts(docs).groupBy("doc_id", "term").agg(F.sum("count").alias("count")), "bag_of_words")
     totals = counts.groupBy("term").agg(F.sum("count").alias("n"))
     vocab = [r["term"] for r in totals.orderBy(F.col("n").desc(), F.col("term")).limit(vocab_size).collect()]
     vocab_df = docs.sparkSession.createDataFrame([(t,) for t in vocab], "term string")

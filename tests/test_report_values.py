@@ -125,3 +125,8 @@ def test_bag_keeps_the_most_frequent_stems(spark):
     docs = spark.createDataFrame([(1, "The runner's running, not run; cats!"), (2, "Cat runs 42 cats"), (3, None)], "doc_id int, text string")
     bag, vocabulary = TM.bag_of_words(docs, 2)
     assert vocabulary == ["cat", "run"] and rows(bag) == [(1, "cat", 1), (1, "run", 2), (2, "cat", 2), (2, "run", 1)]
+
+
+def test_stems_are_counted_before_they_are_shuffled(spark):
+    docs = spark.createDataFrame([(1, "Runs running, the RUN! not"), (2, None), (3, "é run2run")], "doc_id long, text string")
+    assert sorted(map(tuple, TM.stem_counts(docs, rows=1).collect())) == [(1, "not", 1), (1, "run", 3), (3, "run", 2)]
