@@ -81,3 +81,9 @@ def test_syncing_tickets_without_an_index_gives_the_same_snapshot(spark):
     changed = actions.where(F.col("action").isin("created", "updated"))
     refreshed = TK.refresh_index(old, changed, snapshot)
     assert sorted(map(repr, refreshed.collect())) == sorted(map(repr, TK.term_index(TK.chunk_tickets(snapshot)).collect()))
+
+
+def test_a_chunk_is_stored_with_its_terms_in_one_row(spark):
+    index = TicketIndex(spark, shared_dir(spark, "test-index"), buckets=4)
+    index.sync(_made_up(spark, range(1, 20)))
+    assert index.store.read("terms").count() == index.chunks().count() < index.terms().count()

@@ -167,3 +167,15 @@ def test_health_rules_fire_with_a_severity(spark):
 def test_export_joins_lists(tickets):
     got = TK.flatten_export(tickets.filter("ticket_key = 'TKT-0'")).first()
     assert (got.labels, got.components, got.acceptance_criteria, got.comment_count, got.linked_issue_count) == ("auth, report", "", "must work", 1, 0)
+
+
+def test_only_a_questions_best_tickets_leave_a_block(spark, corpus):
+    asked = spark.createDataFrame([(1, "login fails on web"), (2, "high report")], "question_id long, text string")
+    hits = R._ticket_hits(asked, *corpus, 2, R.BACKEND)
+    assert {r["question_id"]: r["count"] for r in hits.groupBy("question_id").count().collect()} == {1: 2, 2: 2}
+
+
+def test_terms_do_not_depend_on_how_many_texts_are_counted_at_a_time(spark):
+    docs = spark.createDataFrame([(i, f"word {i} word x{i % 3}" if i % 4 else None) for i in range(11)], "doc_id long, text string").coalesce(1)
+    assert rows(TK.term_lists(docs, rows=2)) == rows(TK.term_lists(docs))
+    assert {len(r["terms"]) for r in TK.term_lists(docs, rows=2).collect()} == {0, 3}
