@@ -4,6 +4,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
+from quarry.plans import retrieval as R
 from quarry.plans import tickets as TK
 from quarry.plans.ticket_index import TicketIndex, answer_from_index, current_index, sync_in_turn
 from quarry.session import shared_dir
@@ -87,3 +88,29 @@ def test_a_chunk_is_stored_with_its_terms_in_one_row(spark):
     index = TicketIndex(spark, shared_dir(spark, "test-index"), buckets=4)
     index.sync(_made_up(spark, range(1, 20)))
     assert index.store.read("terms").count() == index.chunks().count() < index.terms().count()
+
+
+def test_whole_tickets_are_shuffled_once_to_find_the_changed_ones(spark):
+    part = F.pmod(F.xxhash64("ticket_key"), F.lit(4)).cast("int")
+    held = _made_up(spark, range(1, 6)).withColumn("bucket", part)
+    held = held.withColumn("fingerprint", TK.fingerprint(held, TK.CONTENT_COLUMNS))
+    batch = _made_up(spark, [1, 2, 2, 8, 0], day=1).unionByName(_made_up(spark, [2, 8], "fails", 2)).withColumn("bucket", part)
+    changed = TK.changed_tickets(held, batch, "bucket")
+    assert changed._jdf.queryExecution().sparkPlan().toString().count("RepartitionByExpression") + \
+        changed._jdf.queryExecution().executedPlan().toString().count("Exchange ") == 1
+    assert sorted((r["ticket_key"], r["action"], r["records"], "fails" in r["description"]) for r in changed.collect()) == [
+        ("ABC-2", "updated", 3, True), ("ABC-8", "created", 2, True)]
+
+
+def test_only_terms_that_a_question_has_are_shuffled_for_a_search(spark):
+    tickets = _made_up(spark, range(1, 30))
+    chunks = TK.chunk_tickets(tickets)
+    questions = spark.createDataFrame([(1, "Which part works"), (2, "part 3 works"), (3, "unassigned")], "question_id long, text string")
+    lists = TK.term_lists(chunks.select("chunk_id", "text"))
+    cut = R._asked_terms(lists, TK.term_lists(questions))
+    kept = {(r["chunk_id"], r["token"]) for r in cut.select("chunk_id", F.inline("terms")).collect()}
+    wanted = {"which", "part", "works", "3", "unassigned"}
+    assert kept == {(r["chunk_id"], r["token"]) for r in TK.term_index(chunks).collect() if r["token"] in wanted}
+    assert cut.count() == chunks.count()
+    found = [sorted(map(repr, R.hybrid_search(questions, index, chunks, tickets).collect())) for index in (lists, TK.term_index(chunks))]
+    assert found[0] == found[1] and len(found[0]) == 18
