@@ -32,3 +32,19 @@ def test_nearest_training_rows_of_several_blocks(table):
         got.setdefault(r["test_id"], []).append((r["dist"], r["vec_id"]))
     for i in range(30):
         assert got[i] == sorted((sum((x - y) ** 2 for x, y in zip(vectors[i], vectors[j], strict=True)), j) for j in range(30, 120))[:5]
+
+
+def test_most_similar_vectors_of_several_blocks(table):
+    frame, vectors = table
+
+    def cosine(a, b):
+        sizes = math.hypot(*a) * math.hypot(*b)
+        return round(sum(x * y for x, y in zip(a, b, strict=True)) / sizes, 4) if sizes else 0.0
+
+    found = ML.cosine_top_k(frame.where("vec_id < 30 or vec_id = 119"), frame, 5)
+    assert not _pairs_all(found)
+    got = {}
+    for r in sorted(found.collect(), key=lambda r: r["rank"]):
+        got.setdefault(r["query_id"], []).append((-r["similarity"], r["vec_id"]))
+    for i in [*range(30), 119]:
+        assert got[i] == sorted((-cosine(vectors[i], vectors[j]), j) for j in range(120) if j != i)[:5]
