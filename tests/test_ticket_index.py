@@ -114,3 +114,12 @@ def test_only_terms_that_a_question_has_are_shuffled_for_a_search(spark):
     assert cut.count() == chunks.count()
     found = [sorted(map(repr, R.hybrid_search(questions, index, chunks, tickets).collect())) for index in (lists, TK.term_index(chunks))]
     assert found[0] == found[1] and len(found[0]) == 18
+
+
+def test_a_search_shuffles_numbers_in_place_of_words(spark):
+    chunks = TK.chunk_tickets(_made_up(spark, range(1, 30)))
+    questions = spark.createDataFrame([(1, "Which part works"), (2, "part 3 works"), (3, "unassigned")], "question_id long, text string")
+    cut = R._asked_terms(TK.term_lists(chunks.select("chunk_id", "text")), TK.term_lists(questions))
+    words = sorted({"which", "part", "works", "3", "unassigned"})
+    found = [(row["codes"], [words.index(term["token"]) for term in row["terms"]]) for row in cut.collect()]
+    assert all(codes == wanted for codes, wanted in found) and any(codes for codes, _ in found)
