@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import json
+
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,51 +18,54 @@ from quarry.streaming.events import KeyedSnapshot
 # ---------------------------------------------------------------- idempotent ingest
 
 def idempotent_stream(stream: DataFrame, key: F.Column, event_time: str, delay_seconds: int, out_dir: str,
-                      checkpoint: str) -> None:
+                      checkpoint: str, groups: int = 1024) -> None:
     """Keep the first record per key; forget a key once the watermark passes its kept time plus the delay.
 
     A record is dropped when a record with the same key was kept less than
-    ``delay`` earlier.  NULL keys pass through (each becomes its own group).
+    ``delay`` earlier.  Records without a key or event time pass through.
     Rows of one key inside a micro-batch are ordered by event time, then by
     their full content, so identical copies resolve the same way every run.
+    Keys are dealt into ``groups``; the kept times of a group are one state, so
+    Python is called once for many keys.
     """
     ship_package(stream.sparkSession)
-    cols = [c for c in stream.columns]
-    schema = stream.schema
+    cols = stream.columns
     delay_us = delay_seconds * 1_000_000
-    keyed = (stream.withColumn("_key", F.coalesce(key.cast("string"),
-                                                  F.concat(F.lit("\u0000null:"), F.expr("uuid()"))))
+    placed = F.coalesce(key.isNotNull() & F.col(event_time).isNotNull(), F.lit(False))
+    keyed = (stream.where(placed).withColumn("_key", key.cast("string"))
+             .withColumn("_t", F.unix_micros(F.col(event_time).cast("timestamp")))
+             .withColumn("_group", F.pmod(F.xxhash64("_key"), F.lit(groups)))
              .withWatermark(event_time, f"{delay_seconds} seconds"))
 
-    def fn(k, pdfs, state):
-        if state.hasTimedOut:
-            state.remove()
-            return
-        kept_at = state.get[0] if state.exists else None
+    def fn(_, pdfs, state):
+        kept_at = json.loads(state.get[0]) if state.exists else {}
         frames = [p for p in pdfs if not p.empty]
-        if not frames:
-            return
-        pdf = pd.concat(frames, ignore_index=True)
-        pdf["_t"] = pd.to_datetime(pdf[event_time], utc=True).astype("int64") // 1000
-        pdf["_sig"] = pdf[cols].astype(str).agg("|".join, axis=1)
-        pdf = pdf.sort_values(["_t", "_sig"], kind="mergesort")
-        keep = []
-        for t in pdf["_t"].tolist():
-            if kept_at is not None and t - kept_at < delay_us:
-                keep.append(False)
-            else:
-                keep.append(True)
-                kept_at = t
-        state.update((int(kept_at),))
-        state.setTimeoutTimestamp(int(kept_at // 1000) + delay_seconds * 1000)
-        out = pdf[keep][cols]
-        if not out.empty:
-            yield out
-
-    kept = keyed.groupBy("_key").applyInPandasWithState(fn, schema, "kept_at long", "append",
-                                                         GroupStateTimeout.EventTimeTimeout)
-    q = (kept.writeStream.format("parquet").option("path", out_dir).option("checkpointLocation", checkpoint)
-         .trigger(availableNow=True).start())
+        if frames:
+            pdf = pd.concat(frames, ignore_index=True)
+            tied = pdf.duplicated(["_key", "_t"], keep=False)
+            pdf["_sig"] = ""
+            if tied.any():
+                pdf.loc[tied, "_sig"] = pdf.loc[tied, cols].astype(str).agg("|".join, axis=1)
+            pdf = pdf.sort_values(["_t", "_sig"], kind="mergesort")
+            keep = []
+            for k, t in zip(pdf["_key"].tolist(), pdf["_t"].tolist(), strict=True):
+                keep.append(k not in kept_at or t - kept_at[k] >= delay_us)
+                if keep[-1]:
+                    kept_at[k] = t
+            if any(keep):
+                yield pdf.loc[keep, cols]
+        passed = state.getCurrentWatermarkMs() * 1000 - delay_us
+        kept_at = {k: t for k, t in kept_at.items() if t > passed}
+        if kept_at:
+            state.update((json.dumps(kept_at),))
+            state.setTimeoutTimestamp(min(kept_at.values()) // 1000 + delay_seconds * 1000 + 1)
+        elif state.exists:
+            state.remove()
+
+    kept = keyed.groupBy("_group").applyInPandasWithState(fn, stream.schema, "kept_at string", "append",
+                                                          GroupStateTimeout.EventTimeTimeout)
+    q = (kept.union(stream.where(~placed)).writeStream.format("parquet").option("path", out_dir)
+         .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     q.awaitTermination()
 
 

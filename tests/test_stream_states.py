@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from quarry.plans.trading import LIFECYCLE
 from quarry.session import shared_dir
 from quarry.streaming import events as SE
+from quarry.streaming import orders as SO
 
 STATUS = "event_id long, user_id long, ts timestamp, status string"
 
@@ -65,3 +66,20 @@ def test_snapshots_keep_the_files_of_untouched_buckets(spark):
         kept.merge(spark.createDataFrame([(3, 2), (3, 0), (99, 5)], "k long, t long"), 1, ["k"], [F.col("t")])
     assert _rows(kept.read()) == sorted([(i, 2 if i == 3 else 1) for i in range(50)] + [(99, 5)], key=repr)
     assert 6 <= len(before & set(kept.read().inputFiles())) < len(before)
+
+
+def test_first_records_are_kept_with_one_state_for_many_keys(spark):
+    rng = random.Random(5)
+    log = [(f"k{rng.randrange(90)}", _day(hour / 24), hour) for hour in range(900)]
+    log[100], log[500], log[501] = (None, log[100][1], 100), (None, log[500][1], 500), ("k1", None, 501)
+    kept, last = [], {}
+    for row in log:
+        if None in row or row[0] not in last or row[1] - last[row[0]] >= dt.timedelta(days=7):
+            kept.append(row)
+            last |= {row[0]: row[1]} if None not in row else {}
+    work, schema = shared_dir(spark, "test-first-records"), "k string, t timestamp, v long"
+    SO.idempotent_stream(_stream(spark, log, schema, [200, 500, 880]), F.col("k"), "t", 7 * 86_400, f"{work}/out", f"{work}/checkpoint",
+                         groups=4)
+    assert _rows(spark.read.parquet(f"{work}/out")) == sorted(kept, key=repr)
+    assert 90 < len(kept) < len(log)
+    assert spark.read.format("statestore").load(f"{work}/checkpoint").count() <= 4
