@@ -4,15 +4,17 @@ Every combination of kernel (linear, or radial basis approximated by random
 Fourier features per gamma), C, held-out fold and class (one versus the rest)
 is a linear SVM.  All of them are trained together by full-batch Pegasos
 steps (Shalev-Shwartz et al., 2007): each iteration is one pass over the
-rows in which every partition returns the hinge sub-gradients of all models
-(model-sized arrays), summed like MLlib's own optimisers do.  A last pass
-scores each held-out fold.  Rows never leave their partitions.
+rows in which every partition finds the hinge sub-gradients of all models.
+Tasks add them up slice by slice, so one array the size of the models reaches
+the driver, not one per partition.  A last pass scores each held-out fold.
+Rows never leave their partitions.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pandas as pd
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StructField, StructType
@@ -39,6 +41,23 @@ def _features(x: np.ndarray, space) -> np.ndarray:
     return np.hstack([phi, np.ones((len(x), 1))])
 
 
+def _sliced(arrays: list[np.ndarray], slices: int) -> pd.DataFrame:
+    """The arrays of this partition end to end, cut into slices."""
+    cut = np.array_split(np.concatenate([a.ravel() for a in arrays]), slices)
+    return pd.DataFrame({"part": TaskContext.get().partitionId(), "slice": range(slices), "g": [piece.tobytes() for piece in cut]})
+
+
+def _total(sliced: DataFrame) -> np.ndarray:
+    """Sum over the partitions, always added in the same order."""
+    def add(pieces: pd.DataFrame) -> pd.DataFrame:
+        ordered = pieces.sort_values("part")
+        summed = np.sum([np.frombuffer(g, dtype=float) for g in ordered["g"]], axis=0)
+        return pd.DataFrame({"slice": ordered["slice"].iloc[:1].to_numpy(), "g": [summed.tobytes()]})
+
+    rows = sliced.groupBy("slice").applyInPandas(add, "slice int, g binary").collect()
+    return np.concatenate([np.frombuffer(r["g"], dtype=float) for r in sorted(rows, key=lambda r: r["slice"])])
+
+
 def grid_search(df: DataFrame, cs=(0.25, 0.5, 0.75, 1.0), gammas=tuple(round(0.1 * i, 1) for i in range(1, 10)),
                 folds: int = 10, iterations: int = 60, n_features: int = 64, seed: int = 42) -> DataFrame:
     """One row per (kernel, C, gamma) with mean accuracy over stratified folds and the best flagged.
@@ -48,8 +67,9 @@ def grid_search(df: DataFrame, cs=(0.25, 0.5, 0.75, 1.0), gammas=tuple(round(0.1
     spark = df.sparkSession
     ship_package(spark)
     w_fold = Window.partitionBy("label").orderBy(F.xxhash64("vec_id", F.lit(seed)), "vec_id")
+    parts = max(1, spark.sparkContext.defaultParallelism)
     data = (df.select("vec_id", "v", "label").withColumn("fold", (F.row_number().over(w_fold) - 1) % folds)
-            .repartition(max(1, spark.sparkContext.defaultParallelism)).cache())
+            .repartition(parts).cache())
     classes = sorted(r["label"] for r in data.select("label").distinct().collect())
     dim = int(data.select(F.max(F.size("v"))).first()[0])
     per_fold = {r["fold"]: r["n"] for r in data.groupBy("fold").agg(F.count(F.lit(1)).alias("n")).collect()}
@@ -81,10 +101,9 @@ def grid_search(df: DataFrame, cs=(0.25, 0.5, 0.75, 1.0), gammas=tuple(round(0.1
                     active = (y[:, None, None, :] * margins < 1) & train[:, None, :, None]
                     coef = np.where(active, y[:, None, None, :], 0.0)                        # n x C x F x K
                     acc[s] += np.einsum("ncfk,nd->cfkd", coef, phi)
-            yield pd.DataFrame({"g": [np.concatenate([a.ravel() for a in acc]).tobytes()]})
+            yield _sliced(acc, parts)
 
-        parts = data.mapInPandas(grads, schema).collect()
-        summed = np.sum([np.frombuffer(r["g"], dtype=float) for r in parts], axis=0)
+        summed = _total(data.mapInPandas(grads, "part int, slice int, g binary"))
         offset = 0
         for s, shape in enumerate(shapes):
             size = int(np.prod(shape))
