@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, LongType, StringType, StructField, StructType
 
 from quarry.functions import text as T
-from quarry.session import ship_package
+from quarry.session import ship_package, stored
 
 RESOLVED_STATUSES = ["done", "closed", "resolved", "cancelled"]
 HIGH_PRIORITIES = ["highest", "critical", "blocker", "high"]
@@ -187,33 +187,30 @@ CONTENT_COLUMNS = ["ticket_key", "project_key", "summary", "description", "statu
                    "labels", "components", "acceptance_criteria", "comments", "resolution", "blocked_reason"]
 
 
-def judge_batch(stored: DataFrame, incoming: DataFrame, updated_since=None) -> tuple[DataFrame, DataFrame]:
-    """Compare a normalised batch with the ``fingerprint`` stored for each ``ticket_key``.
+def judge_batch(held: DataFrame, incoming: DataFrame, updated_since=None) -> tuple[DataFrame, DataFrame]:
+    """Compare a normalised batch with the ``fingerprint`` held for each ``ticket_key``.
 
     Returns the action for each incoming record (created, updated, unchanged, or skipped for an empty key)
     and the created and updated tickets with their fingerprint. Within the batch the newest ``updated_at``
-    per key wins.
+    per key wins. Both are read from one stored table, so the batch is only compared once.
     """
     batch = incoming
     if updated_since is not None:
         batch = batch.filter(F.col("updated_at") >= F.lit(updated_since))
     batch = batch.withColumn("fingerprint", fingerprint(batch, CONTENT_COLUMNS))
-    skipped = batch.filter(F.col("ticket_key").isNull() | (F.col("ticket_key") == ""))
-    keyed = batch.filter(F.col("ticket_key").isNotNull() & (F.col("ticket_key") != ""))
-    others = [c for c in keyed.columns if c != "ticket_key"]
-    newest = (keyed.groupBy("ticket_key").agg(F.max_by(F.struct(*others), F.struct("updated_at", "fingerprint")).alias("_b"))
-              .select("ticket_key", *[F.col(f"_b.{c}").alias(c) for c in others]))
-    known = stored.select("ticket_key", F.col("fingerprint").alias("_stored"))
-    action = (F.when(F.col("_stored").isNull(), "created")
-              .when(F.col("_stored") != F.col("fingerprint"), "updated").otherwise("unchanged"))
+    others = [c for c in batch.columns if c != "ticket_key"]
+    newest = batch.groupBy("ticket_key").agg(F.max_by(F.struct(*others), F.struct("updated_at", "fingerprint")).alias("_b"),
+                                             F.count(F.lit(1)).alias("_records"))
+    known = held.filter(F.col("ticket_key") != "").select("ticket_key", F.col("fingerprint").alias("_held"))
+    action = (F.when(F.col("ticket_key").isNull() | (F.col("ticket_key") == ""), "skipped")
+              .when(F.col("_held").isNull(), "created")
+              .when(F.col("_held") != F.col("_b.fingerprint"), "updated").otherwise("unchanged"))
     judged = newest.join(known, "ticket_key", "left").withColumn("action", action)
-    # Actions need the newest fingerprint only, so texts aren't shuffled for them.
-    prints = (keyed.groupBy("ticket_key").agg(F.max(F.struct("updated_at", "fingerprint")).alias("_n"), F.count(F.lit(1)).alias("_records"))
-              .select("ticket_key", "_records", "_n.fingerprint").join(known, "ticket_key", "left"))
-    actions = (prints.select("ticket_key", action.alias("action"), F.explode(F.array_repeat(F.lit(0), F.col("_records").cast("int"))))
-               .select("ticket_key", "action")
-               .unionByName(skipped.select("ticket_key", F.lit("skipped").alias("action"))))
-    return actions, judged.filter("action != 'unchanged'").drop("_stored", "action")
+    changed = F.col("action").isin("created", "updated")
+    judged = stored(judged.select("ticket_key", "action", "_records", F.when(changed, F.col("_b")).alias("_b")), "judged_tickets")
+    actions = (judged.select("ticket_key", "action", F.explode(F.array_repeat(F.lit(0), F.col("_records").cast("int"))))
+               .select("ticket_key", "action"))
+    return actions, judged.filter(changed).select("ticket_key", *[F.col(f"_b.{c}").alias(c) for c in others])
 
 
 def changed_tickets(held: DataFrame, incoming: DataFrame, part: str) -> DataFrame:

@@ -96,6 +96,38 @@ def test_sync_tells_actions_and_keeps_the_rest(spark, tickets):
     assert kept.keys() == {"TKT-1", "TKT-2", "TKT-3", "TKT-4"} and kept["TKT-3"] == "new words"
 
 
+def test_sync_reads_its_batch_once(spark, tickets):
+    seen = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            seen.add(batch.num_rows)
+            yield batch
+
+    current, batch = tickets.drop("key").filter("ticket_key != 'TKT-2'"), tickets.drop("key")
+    actions, snapshot = TK.sync_tickets(current, batch.mapInArrow(counted, batch.schema))
+    assert actions.count() == snapshot.count() == tickets.count() == seen.value
+
+
+def test_sync_of_repeated_and_missing_keys(spark, tickets):
+    one = tickets.drop("key").filter("ticket_key = 'TKT-1'")
+
+    def records(*made):
+        """Copies of one ticket: key, summary and day of the last update."""
+        made = spark.createDataFrame(made, "ticket_key string, summary string, day int")
+        kept = one.drop("ticket_key", "summary", "updated_at").crossJoin(made)
+        return kept.selectExpr("* except (day)", "timestamp'2024-01-01' + make_interval(0, 0, 0, day) AS updated_at").select(one.columns)
+
+    current = records(("A", "old", 1), ("A", "older", 1), ("B", "same", 1), ("B", "same", 1), ("", "kept", 1), (None, "kept", 1))
+    batch = records(("A", "old", 3), ("A", "skipped over", 2), ("B", "new", None), ("C", "new", 1), ("", "x", 1), ("", "y", 1), (None, "z", 1))
+    actions, snapshot = TK.sync_tickets(current, batch)
+    # A held ticket that is there twice counts twice, with every record of the batch.
+    assert rows(actions) == sorted(
+        [("A", "unchanged"), ("A", "updated")] * 2 + [("B", "updated")] * 2 + [("C", "created")] + [("", "skipped")] * 2) + [(None, "skipped")]
+    assert rows(snapshot.select("ticket_key", "summary")) == [
+        ("", "kept"), ("A", "old"), ("B", "new"), ("B", "new"), ("C", "new"), (None, "kept")]
+
+
 def test_refreshed_index_equals_a_full_rebuild(tickets):
     old = tickets.filter("ticket_key != 'TKT-9'")
     new = tickets.selectExpr(*[f"if(ticket_key = 'TKT-7', 'other words', {c}) AS {c}" if c == "summary" else c for c in tickets.columns])
